@@ -15,7 +15,10 @@ from adlens.operators.graph import connected_components
 from adlens.operators.tagging import UNIFIED_TAGGERS, merge_tag_weights, tag_rows, with_primary_id
 from adlens.sources.dictionaries import parse_identity_records
 
-_EMPTY_TAGS = F.create_map().cast("map<string,bigint>")
+
+
+def _empty_tags():
+    return F.create_map().cast("map<string,bigint>")
 
 
 def identity_edges(log: DataFrame) -> DataFrame:
@@ -69,7 +72,7 @@ def unified_profiles(log: DataFrame, apps: DataFrame, stop: DataFrame) -> DataFr
     tags = _group_tags(per_id.join(comps, "user_id"))
     ids = comps.groupBy("component").agg(F.array_sort(F.collect_list("user_id")).alias("ids"))
     return ids.join(tags, "component", "left").select(
-        "component", "ids", F.coalesce("tags", _EMPTY_TAGS).alias("tags")
+        "component", "ids", F.coalesce("tags", _empty_tags()).alias("tags")
     )
 
 
@@ -88,5 +91,5 @@ def merge_identity_records(lines: DataFrame, value: str = "value") -> DataFrame:
     grouped = _group_tags(per_name.join(comps, "name"))
     names = comps.groupBy("component").agg(F.array_sort(F.collect_list("name")).alias("names"))
     return names.join(grouped, "component", "left").select(
-        "component", "names", F.coalesce("tags", _EMPTY_TAGS).alias("tags")
+        "component", "names", F.coalesce("tags", _empty_tags()).alias("tags")
     )
