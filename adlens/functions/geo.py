@@ -77,29 +77,41 @@ def with_geohash(
     lat: str = "lat",
     long: str = "long",
     precision: int = 8,
-    where: Column | None = None,
+    region: str = "range",
+    box=None,
 ) -> DataFrame:
-    """Add ``out``: the geohash of the coordinate strings, NULL where ``where`` (default: usable
-    coordinates) does not hold.
-
-    The quantised coordinates are materialised once per row so the bit
-    extraction reads them instead of recomputing them.
+    """Add ``out``: the geohash of the coordinate strings, NULL outside ``region``.
+
+    ``region`` is ``range`` (any usable latitude and longitude) or ``box``
+    (strictly inside the service box). The strings are parsed once and the
+    quantised coordinates materialised once per row, in their own
+    projections, so the bit extraction reads columns instead of repeating
+    the parsing. Avoid filtering on ``out`` right after this step: a pushed
+    down predicate would inline the whole expression into the filter.
     """
     _check_precision(precision)
+    if region not in ("range", "box"):
+        raise ValueError("region must be 'range' or 'box'")
     total = 5 * precision
     long_bits, lat_bits = (total + 1) // 2, total // 2
-    ok = valid_coordinates(lat, long) if where is None else where
-    staged = df.withColumns(
+    parsed = df.withColumns({"_gh_lat": parse_double(lat), "_gh_lon": parse_double(long)})
+    la, lo = F.col("_gh_lat"), F.col("_gh_lon")
+    if region == "box":
+        b = box or SERVICE_BOX
+        ok = (la > b["lat_min"]) & (la < b["lat_max"]) & (lo > b["long_min"]) & (lo < b["long_max"])
+    else:
+        ok = (la >= -90.0) & (la <= 90.0) & (lo >= -180.0) & (lo <= 180.0)
+    quantised = parsed.withColumns(
         {
-            "_gh_x": F.when(ok, _quantise(parse_double(long), 180.0, 360.0, long_bits)),
-            "_gh_y": F.when(ok, _quantise(parse_double(lat), 90.0, 180.0, lat_bits)),
+            "_gh_x": F.when(ok, _quantise(lo, 180.0, 360.0, long_bits)),
+            "_gh_y": F.when(ok, _quantise(la, 90.0, 180.0, lat_bits)),
         }
     )
-    return staged.withColumn(
+    return quantised.withColumn(
         out, _characters(F.col("_gh_x"), F.col("_gh_y"), precision)
-    ).drop("_gh_x", "_gh_y")
+    ).drop("_gh_lat", "_gh_lon", "_gh_x", "_gh_y")
 
 
 def with_box_geohash(df: DataFrame, out: str, lat: str = "lat", long: str = "long", box=None) -> DataFrame:
     """Add the geohash of rows inside the service box, NULL for the others."""
-    return with_geohash(df, out, lat, long, where=in_service_box(lat, long, box))
+    return with_geohash(df, out, lat, long, region="box", box=box)

@@ -94,8 +94,8 @@ def district_names(business: str = "_business"):
 
 def district_report(log: DataFrame, districts: DataFrame, mode: str = "independent") -> DataFrame:
     """The nine metrics per business district; a row counts once toward each of its districts."""
+    # Rows without a district explode to nothing; no filter is added on the
+    # join result, so the join stays an outer join on the row's cell.
     located = with_box_districts(log, districts)
-    exploded = located.where(F.col("_business").isNotNull()).withColumn(
-        "business", F.explode(district_names())
-    )
+    exploded = located.withColumn("business", F.explode(district_names()))
     return exploded.groupBy("business").agg(*metric_aggregates(mode))

@@ -49,13 +49,26 @@ def _round(edges: DataFrame) -> DataFrame:
 
 
 def component_edges(
-    edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS
+    edges: DataFrame,
+    src: str = "src",
+    dst: str = "dst",
+    max_rounds: int = MAX_ROUNDS,
+    rounds_per_checkpoint: int = 1,
 ) -> DataFrame:
-    """Star edges ``(hi, lo)``: every non-minimal vertex points to its component's minimum."""
+    """Star edges ``(hi, lo)``: every non-minimal vertex points to its component's minimum.
+
+    ``rounds_per_checkpoint`` rounds run between checkpoints; the last of them
+    decides convergence, since a round that changes nothing is a fixpoint.
+    """
     ensure_checkpoint_dir(edges.sparkSession)
     current = _normalized(edges, src, dst).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _round(current).checkpoint()
+    done = 0
+    while done < max_rounds:
+        nxt = current
+        for _ in range(rounds_per_checkpoint):
+            nxt = _round(nxt.select("hi", "lo"))
+        nxt = nxt.checkpoint()
+        done += rounds_per_checkpoint
         changed = nxt.agg(F.max("changed")).first()[0]
         current = nxt.select("hi", "lo")
         if not changed:
