@@ -21,7 +21,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, as_map: bool = True, digits: int = 6):
+def _norm(v, as_map: bool = True, digits: int = 9):
     """A hashable, order-insensitive-where-it-should-be form of a value.
 
     ``as_map`` says whether a dict is a map (compared as sorted pairs) or a
@@ -34,8 +34,8 @@ def _norm(v, as_map: bool = True, digits: int = 6):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        r = round(v, digits)
-        return 0.0 if r == 0 else r
+        r = float(f"{v:.{digits}g}")
+        return 0.0 if abs(r) < 1e-9 else r
     if isinstance(v, dict):
         if as_map:
             return tuple(sorted((_norm(k), _norm(x)) for k, x in v.items()))
