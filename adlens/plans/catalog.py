@@ -14,13 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.functions.common import normalize_keys, text
 from adlens.functions.ids import user_ids
 from adlens.operators import geo, identity, lookup, reports, tagging
 from adlens.operators.graph import component_members as _component_members
 from adlens.operators.graph import connected_components as _connected_components
 from adlens.plans import jobs
-from adlens.schema import APP_LOOKUP_SCHEMA, DISTRICT_LOOKUP_SCHEMA, LOG_SCHEMA, METRICS
+from adlens.schema import APP_LOOKUP_SCHEMA, DISTRICT_LOOKUP_SCHEMA, METRICS
 from adlens.session import ensure_checkpoint_dir, fresh_path
 from adlens.sinks import writers
 from adlens.sources import dictionaries
@@ -418,5 +417,26 @@ def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_latest(spark, out, ["user_id", "tag"], ["weight"])
 
 
-__all__ = [n for n in dir() if not n.startswith("_")]
-_unused = (normalize_keys, text, LOG_SCHEMA)
+# Ingest -------------------------------------------------------------------------
+
+
+def ingest_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log lines typed into the 85-column log (lines of at least 85 fields)."""
+    return logsrc.ingest_raw_log(ad_log_lines(spark, data_dir))
+
+
+def split_log_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines split with trailing empty fields dropped; only lines of exactly 85 fields."""
+    return logsrc.split_log_strict(ad_log_lines(spark, data_dir))
+
+
+def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log with blank and NULL-spelled strings as NULL and parsed request and callback times."""
+    return logsrc.clean_log(ad_log(spark, data_dir))
+
+
+def ingest_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ingest job into Parquet partitioned by province and city, and read it back."""
+    out = fresh_path(spark, "ingest_partitioned")
+    jobs.ingest_job(spark, table_path(data_dir, "ad_log_text"), "zstd", out, partitioned=True)
+    return logsrc.read_log_parquet(spark, out, partition_columns=("provincename", "cityname"))

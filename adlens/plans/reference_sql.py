@@ -10,6 +10,7 @@ for instance, is a keyed recursive label propagation.
 from __future__ import annotations
 
 from adlens.functions.geo import GEOHASH_ALPHABET
+from adlens.schema import LOG_COLUMNS
 
 # Flags with NULL read as 0, and the bid (B) and win (W) conditions.
 _RM = "coalesce(requestmode, 0)"
@@ -454,6 +455,48 @@ WHERE w NOT IN (SELECT value FROM stop_words) AND NOT list_contains(rules, 'K' |
 
 SQL_REPORT = AREA_REPORT
 
+
+def _typed_columns() -> str:
+    cols = []
+    for i, (name, dtype) in enumerate(LOG_COLUMNS):
+        kind = dtype.simpleString()
+        if kind == "int":
+            cols.append(_INT.format(i=i + 1) + f" AS {name}")
+        elif kind == "double":
+            cols.append(_DBL.format(i=i + 1) + f" AS {name}")
+        else:
+            cols.append(f"f[{i + 1}] AS {name}")
+    return ",\n  ".join(cols)
+
+
+INGEST_RAW_LOG = f"""
+SELECT {_typed_columns()}
+FROM (SELECT string_split(value, ',') AS f FROM ad_log_text) WHERE len(f) >= 85"""
+
+SPLIT_LOG_STRICT = """
+SELECT f AS fields FROM (SELECT string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM ad_log_text)
+WHERE len(f) = 85"""
+
+
+def _cleaned_columns() -> str:
+    cols = []
+    for name, dtype in LOG_COLUMNS:
+        if dtype.simpleString() == "string":
+            cols.append(
+                f"CASE WHEN upper(regexp_replace({name}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) IN ('', 'NULL')"
+                f" THEN NULL ELSE {name} END AS {name}"
+            )
+        else:
+            cols.append(name)
+    return ",\n  ".join(cols)
+
+
+CLEAN_LOG = f"""
+SELECT {_cleaned_columns()},
+  {REQUEST_TIME} AS request_time,
+  {REQUEST_TIME.replace("requestdate", "callbackdate")} AS callback_time
+FROM ad_log"""
+
 # Query name to reference SQL. Estimating queries have no exact statement and no entry.
 REFERENCE_SQL = {
     "media_report": MEDIA_REPORT,
@@ -520,4 +563,8 @@ REFERENCE_SQL = {
     "tag_device_model": TAG_DEVICE_MODEL,
     "tag_network": TAG_NETWORK,
     "tag_carrier": TAG_CARRIER,
+    "ingest_raw_log": INGEST_RAW_LOG,
+    "split_log_strict": SPLIT_LOG_STRICT,
+    "clean_log": CLEAN_LOG,
+    "ingest_partitioned": INGEST_RAW_LOG,
 }
