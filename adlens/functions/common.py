@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # Characters up to and including U+0020, which is what a JVM String.trim() strips.
-_CONTROL_AND_SPACE = "[\\x{0000}-\\x{0020}]"
+CONTROL_AND_SPACE = "[\\x{0000}-\\x{0020}]"
 
 
 def col(c: str | Column) -> Column:
@@ -42,7 +42,7 @@ def non_empty(c: str | Column) -> Column:
 def jvm_trim(c: str | Column) -> Column:
     """Strip every character at or below U+0020 from both ends."""
     return F.regexp_replace(
-        col(c), f"^{_CONTROL_AND_SPACE}+|{_CONTROL_AND_SPACE}+$", ""
+        col(c), f"^{CONTROL_AND_SPACE}+|{CONTROL_AND_SPACE}+$", ""
     )
 
 

@@ -33,13 +33,35 @@ def has_user_id() -> Column:
     return cond
 
 
+def _prefixed(prefix: str, c: str) -> Column:
+    return F.when(non_empty(c), F.concat(F.lit(prefix + ":"), F.upper(text(c))))
+
+
 def user_ids() -> Column:
-    """``array<string>`` of the row's prefixed, upper-cased ids in priority order."""
-    parts = [
-        F.when(non_empty(c), F.concat(F.lit(prefix + ":"), F.upper(text(c))))
-        for prefix, c in USER_ID_COLUMNS
-    ]
-    return F.array_compact(F.array(*parts))
+    """``array<string>`` of the row's prefixed, upper-cased ids in priority order.
+
+    Missing ids are removed with ``array_except`` against a NULL, which keeps
+    the order and runs in generated code (ids never repeat, since each
+    carries its column's prefix).
+    """
+    parts = [_prefixed(prefix, c) for prefix, c in USER_ID_COLUMNS]
+    return F.array_except(F.array(*parts), F.array(F.lit(None).cast("string")))
+
+
+def primary_user_id() -> Column:
+    """The row's first id in priority order, NULL when it has none."""
+    return F.coalesce(*[_prefixed(prefix, c) for prefix, c in USER_ID_COLUMNS])
+
+
+def secondary_user_ids() -> list[Column]:
+    """One nullable column per id column: the id when some earlier column also holds an id."""
+    out = []
+    seen = None
+    for prefix, c in USER_ID_COLUMNS:
+        if seen is not None:
+            out.append(F.when(seen, _prefixed(prefix, c)))
+        seen = non_empty(c) if seen is None else (seen | non_empty(c))
+    return out
 
 
 def primary_id(ids: Column) -> Column:

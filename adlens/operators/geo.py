@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from adlens.functions.common import text
+from adlens.functions.tags import district_names
 from adlens.functions.geo import in_service_box, valid_coordinates, with_geohash
 from adlens.functions.metrics import metric_aggregates
 from adlens.operators.lookup import upsert_lookup, with_box_districts
@@ -87,15 +87,10 @@ def build_district_dict(log: DataFrame, responses: DataFrame, current: DataFrame
     return upsert_lookup(current.select("geohash", "business"), updates, "geohash")
 
 
-def district_names(business: str = "_business"):
-    """Distinct non-empty district names of a comma-separated district string."""
-    return F.array_distinct(F.filter(F.split(text(business), ",", -1), lambda s: s != F.lit("")))
-
-
 def district_report(log: DataFrame, districts: DataFrame, mode: str = "independent") -> DataFrame:
     """The nine metrics per business district; a row counts once toward each of its districts."""
     # Rows without a district explode to nothing; no filter is added on the
     # join result, so the join stays an outer join on the row's cell.
     located = with_box_districts(log, districts)
-    exploded = located.withColumn("business", F.explode(district_names()))
+    exploded = located.withColumn("business", F.explode(district_names(F.col("_business"))))
     return exploded.groupBy("business").agg(*metric_aggregates(mode))

@@ -12,18 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.operators.graph import connected_components
-from adlens.operators.tagging import UNIFIED_TAGGERS, merge_tag_weights, tag_rows, with_primary_id
+from adlens.operators.tagging import (
+    UNIFIED_TAGGERS,
+    merge_tag_weights,
+    tag_rows,
+    with_primary_id,
+    with_user_ids,
+)
 from adlens.sources.dictionaries import parse_identity_records
 
 
-
 def _empty_tags():
     return F.create_map().cast("map<string,bigint>")
 
 
 def identity_edges(log: DataFrame) -> DataFrame:
     """Distinct ``(src, dst)`` links from each row's primary id to each of its ids, itself included."""
-    keyed = with_primary_id(log)
+    keyed = with_user_ids(log)
     return keyed.select(F.col("user_id").alias("src"), F.explode("_ids").alias("dst")).distinct()
 
 
@@ -64,10 +69,10 @@ def _group_tags(labelled_tags: DataFrame) -> DataFrame:
 def unified_profiles(log: DataFrame, apps: DataFrame, stop: DataFrame) -> DataFrame:
     """Per group of linked ids: the sorted distinct ids and the summed slot-to-keyword tags."""
     keyed = with_primary_id(log)
-    edges = keyed.select(F.col("user_id").alias("src"), F.explode("_ids").alias("dst")).distinct()
+    edges = identity_edges(log)
     comps = connected_components(edges, out_id="user_id")
     per_id = merge_tag_weights(
-        tag_rows(keyed, apps, stop, None, UNIFIED_TAGGERS, carry=("user_id",), ids="_ids"), "user_id"
+        tag_rows(keyed, apps, stop, None, UNIFIED_TAGGERS, carry=("user_id",)), "user_id"
     )
     tags = _group_tags(per_id.join(comps, "user_id"))
     ids = comps.groupBy("component").agg(F.array_sort(F.collect_list("user_id")).alias("ids"))

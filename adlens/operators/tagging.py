@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions import tags as T
-from adlens.functions.ids import has_user_id, primary_id, user_ids
+from adlens.functions.common import normalize_keys
+from adlens.functions.ids import has_user_id, primary_user_id, secondary_user_ids, user_ids
 from adlens.operators.lookup import (
     filter_has_app,
     remove_stop_words,
@@ -53,18 +54,11 @@ _SIMPLE = {
 }
 
 
-def _carry_cols(carry) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in carry]
-
-
-def _carry_names(carry) -> list[str]:
-    names = []
+def _check_names(carry) -> list[str]:
     for c in carry:
-        if isinstance(c, str):
-            names.append(c)
-        else:
+        if not isinstance(c, str):
             raise TypeError("carry columns must be given by name")
-    return names
+    return list(carry)
 
 
 def tag_rows(
@@ -75,59 +69,58 @@ def tag_rows(
     taggers: tuple[str, ...] = BUILTIN_TAGGERS,
     rules: list[tuple[str, Column | str]] | None = None,
     carry: tuple[str, ...] = _ROW_KEY,
-    ids: str | None = None,
 ) -> DataFrame:
     """Long-form tags ``(carry..., tag, weight)`` of every row of ``log``.
 
     Each tag appears at most once per row with weight 1, except secondary ids,
-    which have weight 0 even when another tagger yields the same string.
-    ``ids`` names a precomputed id-list column; otherwise ids are derived.
+    which have weight 0 even when another tagger (or a rule) yields the same
+    string.
     """
     unknown = set(taggers) - set(BUILTIN_TAGGERS)
     if unknown:
         raise ValueError(f"unknown taggers: {sorted(unknown)}")
-    names = _carry_names(carry)
+    names = _check_names(carry)
     rules = rules or []
     parts: list[DataFrame] = []
 
     base = log
-    arrays: list[Column] = [fn() for name, fn in _SIMPLE.items() if name in taggers]
+    singles: list[Column] = [t for name, fn in _SIMPLE.items() if name in taggers for t in fn()]
     if "app" in taggers:
         if apps is None:
             raise ValueError("the app tagger needs the app dictionary")
         base = with_app_name(base, apps, default=None, out="_app")
-        arrays.append(T.app_tags(F.col("_app")))
+        singles += T.app_tags(F.col("_app"))
+    multi = None
     if "districts" in taggers:
         if districts is None:
             raise ValueError("the district tagger needs the district dictionary")
         base = with_box_districts(base, districts, out="_business")
-        arrays.append(T.district_tags(F.col("_business")))
+        multi = T.district_tags(F.col("_business"))
+    secondary = secondary_user_ids() if "secondary_ids" in taggers else []
+
     if rules:
-        arrays.append(T.rule_tags(rules))
-
-    secondary = "secondary_ids" in taggers
-    if arrays or secondary:
-        empty = F.array().cast("array<string>")
-        staged = base.select(
-            *_carry_cols(names),
-            (F.array_distinct(F.concat(*arrays)) if arrays else empty).alias("_positive"),
-            (T.secondary_id_tags(F.col(ids) if ids else user_ids()) if secondary else empty).alias("_secondary"),
+        parts.append(_tags_with_rules(base, names, singles, multi, secondary, rules))
+    elif singles or secondary or multi is not None:
+        # Families never share a tag, so one flat array holds each tag once:
+        # weight-1 tags, then secondary ids (weight 0), then district tags.
+        flat = F.array(*singles, *secondary) if singles or secondary else F.array().cast("array<string>")
+        if multi is not None:
+            flat = F.concat(flat, multi)
+        first_secondary, after_secondary = len(singles), len(singles) + len(secondary)
+        exploded = base.select(*names, F.posexplode(flat).alias("_pos", "tag")).where(
+            F.col("tag").isNotNull()
         )
-        one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
-        entries = F.concat(
-            F.transform(
-                F.array_except("_positive", "_secondary"),
-                lambda t: F.struct(t.alias("tag"), one.alias("weight")),
-            ),
-            F.transform("_secondary", lambda t: F.struct(t.alias("tag"), zero.alias("weight"))),
-        )
-        parts.append(staged.select(*names, F.inline(entries)))
+        weight = F.when(
+            (F.col("_pos") >= first_secondary) & (F.col("_pos") < after_secondary), F.lit(0)
+        ).otherwise(F.lit(1))
+        parts.append(exploded.select(*names, "tag", weight.cast("bigint").alias("weight")))
 
     if "keywords" in taggers:
         if stop is None:
             raise ValueError("the keyword tagger needs the stop words")
-        extra = [T.rule_tags(rules).alias("_rules")] if rules else []
-        words = log.select(*_carry_cols(names), *extra, F.explode(T.keyword_candidates()).alias("_word"))
+        fired = [T.compact(T.rule_tags(rules)).alias("_rules")] if rules else []
+        words = log.select(*names, *fired, F.explode(T.keyword_candidates()).alias("_word"))
+        words = words.where(T.keyword_length_ok(F.col("_word")))
         kept = remove_stop_words(words, stop, word="_word")
         tagged = kept.withColumn("tag", F.concat(F.lit("K"), F.col("_word")))
         if rules:
@@ -142,6 +135,18 @@ def tag_rows(
     return out
 
 
+def _tags_with_rules(base, names, singles, multi, secondary, rules) -> DataFrame:
+    """Tags when user rules are present: rule tags may repeat any tag, so de-duplicate per row."""
+    positive = T.compact(singles + T.rule_tags(rules))
+    if multi is not None:
+        positive = F.array_distinct(F.concat(positive, multi))
+    sec = T.compact(secondary)
+    staged = base.select(*names, F.array_except(positive, sec).alias("_pos"), sec.alias("_sec"))
+    one = staged.select(*names, F.explode("_pos").alias("tag"), F.lit(1).cast("bigint").alias("weight"))
+    zero = staged.select(*names, F.explode("_sec").alias("tag"), F.lit(0).cast("bigint").alias("weight"))
+    return one.unionByName(zero)
+
+
 def tag_log(log, apps, stop, districts) -> DataFrame:
     """All built-in tags of every log row, keyed by ``sessionid`` and ``requestmode``."""
     return tag_rows(log, apps, stop, districts, BUILTIN_TAGGERS)
@@ -159,18 +164,19 @@ def merge_tag_weights(tags: DataFrame, key: str | list[str] = "sessionid") -> Da
 
 
 def with_primary_id(log: DataFrame) -> DataFrame:
-    """Rows with at least one device id, with ``_ids`` and their first id as ``user_id``."""
-    return (
-        log.where(has_user_id())
-        .withColumn("_ids", user_ids())
-        .withColumn("user_id", primary_id(F.col("_ids")))
-    )
+    """Rows with at least one device id, with their first id as ``user_id``."""
+    return log.where(has_user_id()).withColumn("user_id", primary_user_id())
+
+
+def with_user_ids(log: DataFrame) -> DataFrame:
+    """Rows with at least one device id, with all their ids as ``_ids`` and the first as ``user_id``."""
+    return with_primary_id(log).withColumn("_ids", user_ids())
 
 
 def user_profiles(log, apps, stop, districts, taggers=BUILTIN_TAGGERS) -> DataFrame:
     """``(user_id, tag, weight)``: every tag of every row summed per primary device id."""
     keyed = with_primary_id(log)
-    tags = tag_rows(keyed, apps, stop, districts, taggers, carry=("user_id",), ids="_ids")
+    tags = tag_rows(keyed, apps, stop, districts, taggers, carry=("user_id",))
     return merge_tag_weights(tags, "user_id")
 
 
@@ -203,7 +209,7 @@ REACH_RSD = 0.01
 def approx_reach_by_tag(log, apps, stop, districts, rsd: float = REACH_RSD) -> DataFrame:
     """Estimated distinct users per tag, from the tag stream directly (no per-user shuffle)."""
     keyed = with_primary_id(log)
-    tags = tag_rows(keyed, apps, stop, districts, BUILTIN_TAGGERS, carry=("user_id",), ids="_ids")
+    tags = tag_rows(keyed, apps, stop, districts, BUILTIN_TAGGERS, carry=("user_id",))
     return tags.where(F.col("weight") > 0).groupBy("tag").agg(
         F.approx_count_distinct("user_id", rsd).cast("bigint").alias("reach")
     )
@@ -215,8 +221,7 @@ def approx_reach(df: DataFrame, keys: list[str], rsd: float = REACH_RSD) -> Data
 
 
 def approx_reach_by_area(log: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
-    from adlens.functions.common import normalize_keys
-
+    """Estimated distinct primary ids per province and city."""
     keyed = with_primary_id(log)
     return keyed.groupBy(*normalize_keys(keyed, ["provincename", "cityname"])).agg(
         F.approx_count_distinct("user_id", rsd).cast("bigint").alias("reach")
@@ -224,6 +229,7 @@ def approx_reach_by_area(log: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
 
 
 def approx_reach_by_app(log: DataFrame, apps: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
+    """Estimated distinct primary ids per resolved app name."""
     keyed = with_app_name(filter_has_app(with_primary_id(log)), apps, out="appname_resolved")
     return keyed.groupBy(F.col("appname_resolved").alias("appname")).agg(
         F.approx_count_distinct("user_id", rsd).cast("bigint").alias("reach")

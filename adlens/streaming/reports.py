@@ -108,7 +108,7 @@ def app_report_updates(line_stream: DataFrame, apps: DataFrame) -> DataFrame:
 def user_profile_updates(log_stream: DataFrame, apps, stop, districts) -> DataFrame:
     """Running tag weights per (user_id, tag), kept as streaming state."""
     keyed = with_primary_id(log_stream)
-    tags = tag_rows(keyed, apps, stop, districts, BUILTIN_TAGGERS, carry=("user_id",), ids="_ids")
+    tags = tag_rows(keyed, apps, stop, districts, BUILTIN_TAGGERS, carry=("user_id",))
     return tags.groupBy("user_id", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
 
 

@@ -89,7 +89,7 @@ def test_profile_weights_sum_to_nonzero_tag_occurrences(spark, sf001):
 
     log, apps, stop, districts = catalog._profile_inputs(spark, sf001)
     keyed = tagging.with_primary_id(log)
-    occurrences = tagging.tag_rows(keyed, apps, stop, districts, carry=("user_id",), ids="_ids").where("weight > 0")
+    occurrences = tagging.tag_rows(keyed, apps, stop, districts, carry=("user_id",)).where("weight > 0")
     expected = dict(occurrences.groupBy("user_id").count().collect())
     profiles = tagging.user_profiles(log, apps, stop, districts)
     got = dict(profiles.groupBy("user_id").agg(F.sum("weight")).collect())
