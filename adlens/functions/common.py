@@ -39,11 +39,13 @@ def non_empty(c: str | Column) -> Column:
     return text(c) != F.lit("")
 
 
+# The same characters as a literal set, for trimming without a regular expression.
+CONTROL_AND_SPACE_CHARS = "".join(chr(i) for i in range(0x21))
+
+
 def jvm_trim(c: str | Column) -> Column:
     """Strip every character at or below U+0020 from both ends."""
-    return F.regexp_replace(
-        col(c), f"^{CONTROL_AND_SPACE}+|{CONTROL_AND_SPACE}+$", ""
-    )
+    return F.btrim(col(c), F.lit(CONTROL_AND_SPACE_CHARS))
 
 
 def parse_double(c: str | Column) -> Column:

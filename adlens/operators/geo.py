@@ -19,20 +19,15 @@ from adlens.operators.lookup import upsert_lookup, with_box_districts
 # Stored geocoder answers are JSONP: the JSON document wrapped in this callback.
 GEOCODER_CALLBACK_PREFIX = "renderReverse&&renderReverse("
 
-# The parts of a geocoder answer the district extraction reads.
-GEOCODER_SCHEMA = StructType(
-    [
-        StructField(
-            "result",
-            StructType(
-                [
-                    StructField("business", StringType()),
-                    StructField("pois", ArrayType(StructType([StructField("tag", StringType())]))),
-                ]
-            ),
-        )
-    ]
-)
+
+
+def geocoder_schema(fallback_list: str = "pois", fallback_field: str = "tag") -> StructType:
+    """The parts of a geocoder answer the district extraction reads."""
+    item = StructType([StructField(fallback_field, StringType())])
+    result = StructType(
+        [StructField("business", StringType()), StructField(fallback_list, ArrayType(item))]
+    )
+    return StructType([StructField("result", result)])
 
 
 def distinct_coordinates(log: DataFrame) -> DataFrame:
@@ -46,13 +41,19 @@ def assign_geohash(df: DataFrame, precision: int = 8) -> DataFrame:
     return with_geohash(pairs, "geohash", precision=precision)
 
 
-def extract_districts(responses: DataFrame, body: str = "body") -> DataFrame:
+def extract_districts(
+    responses: DataFrame,
+    body: str = "body",
+    fallback_list: str = "pois",
+    fallback_field: str = "tag",
+) -> DataFrame:
     """District names from stored geocoder answers, one row per answer.
 
     The answer must start with the callback prefix; its JSON is the text up to
     the last ')'. ``business`` is ``result.business`` when non-empty, else the
-    first point of interest's ``tag`` when non-empty, else NULL. Malformed
-    answers give NULL.
+    first item of ``result.<fallback_list>``'s ``<fallback_field>`` (by default
+    the first point of interest's ``tag``) when non-empty, else NULL.
+    Malformed answers give NULL.
     """
     b = F.col(body)
     json_text = F.regexp_extract(
@@ -60,11 +61,11 @@ def extract_districts(responses: DataFrame, body: str = "body") -> DataFrame:
     )
     doc = F.from_json(
         F.when(b.startswith(GEOCODER_CALLBACK_PREFIX) & (json_text != ""), json_text),
-        GEOCODER_SCHEMA,
+        geocoder_schema(fallback_list, fallback_field),
         {"mode": "PERMISSIVE"},
     )
     business = F.when(doc["result"]["business"] != "", doc["result"]["business"])
-    first_tag = F.get(doc["result"]["pois"], 0)["tag"]
+    first_tag = F.get(doc["result"][fallback_list], 0)[fallback_field]
     fallback = F.when(first_tag != "", first_tag)
     return responses.select("lat", "long", F.coalesce(business, fallback).alias("business"))
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.common import non_empty, text
-from adlens.functions.geo import with_box_geohash, with_geohash
+from adlens.functions.geo import in_service_box, with_box_geohash, with_geohash
+from adlens.functions.ids import has_user_id
 from adlens.functions.metrics import metric_aggregates
 
 # Name given to an app that has neither its own name nor a dictionary entry ("unknown").
@@ -25,6 +26,16 @@ def filter_has_app(log: DataFrame) -> DataFrame:
     return log.where(non_empty("appid") | non_empty("appname"))
 
 
+def filter_has_user_id(log: DataFrame) -> DataFrame:
+    """Rows where any of the fifteen device-id columns is non-empty."""
+    return log.where(has_user_id())
+
+
+def filter_geo_box(log: DataFrame, box=None) -> DataFrame:
+    """Rows whose coordinates parse as numbers strictly inside the service box."""
+    return log.where(in_service_box("lat", "long", box))
+
+
 def with_app_name(
     log: DataFrame, apps: DataFrame, default: str | None = UNKNOWN_APP, out: str = "resolved_name"
 ) -> DataFrame:

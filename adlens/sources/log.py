@@ -85,7 +85,10 @@ def clean_log(log: DataFrame) -> DataFrame:
     for field in log.schema.fields:
         c = F.col(field.name)
         if isinstance(field.dataType, StringType):
-            c = F.when(F.upper(jvm_trim(c)).isin("", "NULL"), F.lit(None)).otherwise(c)
+            core = jvm_trim(c)
+            # Only short values can spell NULL, so long texts are never upper-cased.
+            missing = (core == "") | ((F.length(core) == 4) & (F.upper(core) == "NULL"))
+            c = F.when(missing, F.lit(None)).otherwise(c)
         cols.append(c.alias(field.name))
     out = log.select(*cols)
     return out.withColumns(

@@ -231,3 +231,36 @@ def test_csv_reader_keeps_short_rows(spark, tmp_path):
     path.write_text(log_line(sessionid="a", requestmode=2) + "\nb,1\n")
     got = {r.sessionid: r.requestmode for r in logsrc.read_log_csv(spark, str(path)).collect()}
     assert got["a"] == 2 and got["b"] is None
+
+
+def test_bzip2_lines_ingest_to_parquet(spark, tmp_path):
+    import bz2
+
+    rows = [dict(sessionid="a", requestmode=1, provincename="P"), dict(sessionid="b", winprice=3.5)]
+    path = tmp_path / "log.bz2"
+    path.write_bytes(bz2.compress(("\n".join(log_line(**r) for r in rows) + "\nshort,line\n").encode()))
+    out = fresh_path(spark, "ingested")
+    jobs.ingest_job(spark, str(path), "gzip", out)
+    back = logsrc.read_log_parquet(spark, out)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, make_log(spark, rows).collect()))
+
+
+def test_json_log_reader_round_trip(spark, tmp_path):
+    from adlens.schema import LOG_SCHEMA
+
+    log = make_log(spark, [dict(sessionid="a", requestmode=2, keywords="k|w")])
+    out = str(tmp_path / "json")
+    writers.write_json(log, out)
+    back = logsrc.read_log_json(spark, out, LOG_SCHEMA)
+    assert back.collect() == log.collect()
+    inferred = logsrc.read_log_json(spark, out)
+    assert inferred.first().sessionid == "a"
+
+
+def test_filters_on_ids_and_box(spark):
+    from adlens.operators.lookup import filter_geo_box, filter_has_user_id
+
+    log = make_log(spark, [dict(sessionid="a", macsha1="x", lat="30", long="100"),
+                           dict(sessionid="b", lat="3", long="100")])
+    assert [r.sessionid for r in filter_has_user_id(log).collect()] == ["a"]
+    assert [r.sessionid for r in filter_geo_box(log).collect()] == ["a"]

@@ -152,3 +152,30 @@ def test_district_dict_upsert_keeps_other_cells(spark):
     current = spark.createDataFrame([("wx4g0ec1", "old"), ("other", "keep")], "geohash string, business string")
     got = dict(geo.build_district_dict(log, responses, current).collect())
     assert got == {"wx4g0ec1": "a", "other": "keep"}
+
+
+def test_profiles_export_as_one_json_record_per_user(spark, sf001):
+    import json
+
+    out = fresh_path(spark, "profiles_json")
+    args = [os.path.join(sf001, f"{t}.parquet") for t in ("ad_log", "app_dict", "stop_words", "district_dict")]
+    jobs.user_profiles_job(spark, *args, "d1", out)
+    records = [json.loads(line) for f in os.listdir(out) if f.startswith("part-")
+               for line in open(os.path.join(out, f), encoding="utf-8")]
+    from adlens.plans import catalog
+
+    profiles = catalog.user_profiles(spark, sf001)
+    assert len(records) == profiles.select("user_id").distinct().count()
+    want = {(r.user_id, r.tag): r.weight for r in profiles.collect()}
+    got = {(rec["user_id"], k): v for rec in records for k, v in rec["tags"].items()}
+    assert got == want
+
+
+def test_district_fallback_path_is_configurable(spark):
+    prefix = "renderReverse&&renderReverse("
+    df = spark.createDataFrame(
+        [("1", "0", prefix + '{"result":{"business":"","places":[{"label":"L"}]}})')],
+        "lat string, long string, body string",
+    )
+    got = geo.extract_districts(df, fallback_list="places", fallback_field="label").first().business
+    assert got == "L"
