@@ -108,6 +108,7 @@ def join_metric_tables(
 def fill_metric_gaps(report: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """Replace NULL metric values left by :func:`join_metric_tables` with zero."""
     metrics = METRICS if metrics is None else metrics
+
     def zero(m: str) -> Column:
         return F.lit(0.0) if m in MONEY_METRICS else F.lit(0).cast("bigint")
 

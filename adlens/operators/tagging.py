@@ -6,16 +6,18 @@ growing per-user maps in reducers.
 
 A row's tags come from two narrow passes over the log, unioned:
 
-* one builds an array of every non-keyword tag (slot, channel, app, OS,
-  device, network, carrier, area, districts, user rules and secondary ids),
-  de-duplicates it in place and explodes it;
-* one explodes the row's keyword candidates and removes stop words with an
-  anti-join.
-
-Keyword tags all start with ``K`` and no other built-in tag does (secondary
-ids start with a device-id prefix such as ``IM:``), so the two passes never
-emit the same tag for a row; a user rule that names a keyword tag is kept
-once by dropping the keyword copy.
+* one builds a flat array of every non-keyword tag (slot, channel, app, OS,
+  device, network, carrier, area, secondary ids, districts) and explodes it
+  with positions; the position tells secondary ids (weight 0) from the rest;
+* one explodes the row's distinct keyword candidates, keeps those of the
+  right length and removes stop words with an anti-join.
+
+Built-in tag families never share a tag (each has its own prefix), so no
+per-row de-duplication across families is needed; only districts and
+keywords are de-duplicated within their own family. User rules may name any
+tag, so with rules the row's tags are de-duplicated explicitly and a rule
+that names a keyword tag keeps a single copy. No step uses a lambda
+function or a Python function.
 """
 
 from __future__ import annotations
@@ -182,9 +184,9 @@ def user_profiles(log, apps, stop, districts, taggers=BUILTIN_TAGGERS) -> DataFr
 
 def render_profiles(profiles: DataFrame, key: str = "user_id") -> DataFrame:
     """One ``tag:weight,...`` string per key, tags in code-point order."""
-    entries = F.array_sort(F.collect_list(F.struct("tag", "weight")))
-    rendered = F.transform(entries, lambda e: F.concat(e["tag"], F.lit(":"), e["weight"].cast("string")))
-    return profiles.groupBy(key).agg(F.array_join(rendered, ",").alias("tags"))
+    item = F.concat(F.col("tag"), F.lit(":"), F.col("weight").cast("string"))
+    entries = F.array_sort(F.collect_list(F.struct(F.col("tag"), item.alias("item"))))
+    return profiles.groupBy(key).agg(F.array_join(entries["item"], ",").alias("tags"))
 
 
 def profile_maps(profiles: DataFrame, key: str = "user_id") -> DataFrame:
@@ -215,7 +217,7 @@ def approx_reach_by_tag(log, apps, stop, districts, rsd: float = REACH_RSD) -> D
     )
 
 
-def approx_reach(df: DataFrame, keys: list[str], rsd: float = REACH_RSD) -> DataFrame:
+def approx_reach(df: DataFrame, keys: list, rsd: float = REACH_RSD) -> DataFrame:
     """Estimated distinct primary ids per group of a table carrying ``user_id``."""
     return df.groupBy(*keys).agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("reach"))
 
@@ -223,9 +225,7 @@ def approx_reach(df: DataFrame, keys: list[str], rsd: float = REACH_RSD) -> Data
 def approx_reach_by_area(log: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
     """Estimated distinct primary ids per province and city."""
     keyed = with_primary_id(log)
-    return keyed.groupBy(*normalize_keys(keyed, ["provincename", "cityname"])).agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("reach")
-    )
+    return approx_reach(keyed, normalize_keys(keyed, ["provincename", "cityname"]), rsd)
 
 
 def approx_reach_by_app(log: DataFrame, apps: DataFrame, rsd: float = REACH_RSD) -> DataFrame:

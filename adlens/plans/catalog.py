@@ -11,6 +11,8 @@ session's work folder and return what it wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,7 +118,7 @@ def district_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the area report job into a new SQL table and read the table back."""
-    name = "area_report_" + fresh_path(spark, "t").rsplit("-", 1)[1][:12]
+    name = "area_report_" + uuid.uuid4().hex[:12]
     settings = jobs.sql_settings(spark, table=name)
     if not settings.get("url"):
         settings["path"] = fresh_path(spark, "area_report_table")
