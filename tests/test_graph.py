@@ -91,3 +91,19 @@ def test_shared_secondary_id_links_profiles(spark):
     stop = spark.createDataFrame([], "word string")
     got = {r.component: (r.ids, r.tags["D000100004"]) for r in unified_profiles(log, apps, stop).collect()}
     assert got == {"DF:Z": (["DF:Z"], 1), "IM:A": (["IM:A", "IM:B", "MC:M"], 2)}
+
+
+def test_unified_profiles_keep_total_tag_weight(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from adlens.operators.tagging import UNIFIED_TAGGERS, tag_rows, with_primary_id
+    from adlens.plans import catalog
+
+    log, apps, stop = catalog.ad_log(spark, sf001), catalog.app_dict(spark, sf001), catalog.stop_words(spark, sf001)
+    expected = tag_rows(with_primary_id(log), apps, stop, None, UNIFIED_TAGGERS, carry=("user_id",)).agg(
+        F.sum("weight")).first()[0]
+    profiles = unified_profiles(log, apps, stop)
+    got = profiles.select(F.explode("tags")).agg(F.sum("value")).first()[0]
+    assert got == expected
+    ids = profiles.select(F.explode("ids")).count()
+    assert ids == profiles.select(F.explode("ids")).distinct().count()

@@ -264,3 +264,19 @@ def test_filters_on_ids_and_box(spark):
                            dict(sessionid="b", lat="3", long="100")])
     assert [r.sessionid for r in filter_has_user_id(log).collect()] == ["a"]
     assert [r.sessionid for r in filter_geo_box(log).collect()] == ["a"]
+
+
+def test_results_ignore_partitioning(spark, sf001):
+    from adlens.plans import catalog
+    from tests.oracle import spark_rows
+
+    log = catalog.ad_log(spark, sf001)
+    base = spark_rows(reports.area_report(log))
+    for n in (1, 3, 17):
+        shuffled = log.repartition(n, "sessionid")
+        assert spark_rows(reports.area_report(shuffled)) == base
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        assert spark_rows(reports.area_report(log)) == base
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
