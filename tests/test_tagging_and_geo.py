@@ -179,3 +179,15 @@ def test_district_fallback_path_is_configurable(spark):
     )
     got = geo.extract_districts(df, fallback_list="places", fallback_field="label").first().business
     assert got == "L"
+
+
+def test_rule_path_without_firing_rules_equals_builtin_tags(spark, sf001):
+    from adlens.plans import catalog
+
+    log, apps, stop, districts = catalog._profile_inputs(spark, sf001)
+    builtin = tagging.tag_log(log, apps, stop, districts)
+    never = tagging.custom_tags(log, apps, stop, districts, [("NEVER", "1 = 0")])
+    empty = tagging.custom_tags(log, apps, stop, districts, [])
+    rows = sorted(map(tuple, builtin.collect()))
+    assert sorted(map(tuple, never.collect())) == rows
+    assert sorted(map(tuple, empty.collect())) == rows
