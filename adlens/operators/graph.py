@@ -31,10 +31,18 @@ def _normalized(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return e.where(F.col("hi") != F.col("lo")).distinct()
 
 
+# Join strategy inside a round: sort-merge, which spills rather than fails.
+# The per-vertex minimum tables have one row per vertex, so they are joined by
+# shuffle, never broadcast: at scale they are as large as the graph, and on
+# small graphs a broadcast costs an extra job per join for nothing. Adaptive
+# execution still splits skewed join partitions.
+ROUND_JOIN_HINT = "merge"
+
+
 def _round(edges: DataFrame) -> DataFrame:
     """One large-star then one small-star round; ``changed`` marks any edge that moved."""
     # Large star: every edge (hi, lo) is re-pointed to m(lo).
-    m = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    m = edges.groupBy("hi").agg(F.min("lo").alias("m")).hint(ROUND_JOIN_HINT)
     large = edges.join(m.withColumnRenamed("hi", "lo"), "lo", "left").select(
         "hi",
         F.coalesce(F.col("m"), F.col("lo")).alias("lo"),
@@ -42,7 +50,9 @@ def _round(edges: DataFrame) -> DataFrame:
     )
     # Small star: each hi and all its smaller neighbours point to their minimum.
     m1 = large.groupBy("hi").agg(F.min("lo").alias("m"), F.max("moved").alias("moved"))
-    linked = large.join(m1.select("hi", "m"), "hi").where(F.col("lo") != F.col("m"))
+    linked = large.join(m1.select("hi", "m").hint(ROUND_JOIN_HINT), "hi").where(
+        F.col("lo") != F.col("m")
+    )
     spokes = linked.select(F.col("lo").alias("hi"), F.col("m").alias("lo"), F.lit(True).alias("changed"))
     hubs = m1.select("hi", F.col("m").alias("lo"), F.col("moved").alias("changed"))
     return spokes.unionByName(hubs).groupBy("hi", "lo").agg(F.max("changed").alias("changed"))
