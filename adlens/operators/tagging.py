@@ -138,15 +138,21 @@ def tag_rows(
 
 
 def _tags_with_rules(base, names, singles, multi, secondary, rules) -> DataFrame:
-    """Tags when user rules are present: rule tags may repeat any tag, so de-duplicate per row."""
+    """Tags when user rules are present: rule tags may repeat any tag, so de-duplicate per row.
+
+    Weight-1 tags come first in the exploded array and secondary ids after
+    them, so the position again gives the weight.
+    """
     positive = T.compact(singles + T.rule_tags(rules))
     if multi is not None:
         positive = F.array_distinct(F.concat(positive, multi))
     sec = T.compact(secondary)
-    staged = base.select(*names, F.array_except(positive, sec).alias("_pos"), sec.alias("_sec"))
-    one = staged.select(*names, F.explode("_pos").alias("tag"), F.lit(1).cast("bigint").alias("weight"))
-    zero = staged.select(*names, F.explode("_sec").alias("tag"), F.lit(0).cast("bigint").alias("weight"))
-    return one.unionByName(zero)
+    staged = base.select(*names, F.array_except(positive, sec).alias("_one"), sec.alias("_zero"))
+    exploded = staged.select(
+        *names, F.size("_one").alias("_n"), F.posexplode(F.concat("_one", "_zero")).alias("_pos", "tag")
+    )
+    weight = F.when(F.col("_pos") < F.col("_n"), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+    return exploded.select(*names, "tag", weight.alias("weight"))
 
 
 def tag_log(log, apps, stop, districts) -> DataFrame:
