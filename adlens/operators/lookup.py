@@ -74,10 +74,21 @@ def app_report(
 
 
 def upsert_lookup(current: DataFrame, updates: DataFrame, key: str | list[str]) -> DataFrame:
-    """A new lookup: every update, plus each current row whose key the updates do not hold."""
+    """A new lookup: every update, plus each current row whose key the updates do not hold.
+
+    One full outer join on the key, so each input is read once; an updated
+    key takes the update's values, even NULL ones.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    kept = current.join(updates.select(*keys), keys, "left_anti")
-    return kept.unionByName(updates.select(*current.columns))
+    values = [c for c in current.columns if c not in keys]
+    fresh = updates.select(
+        *keys, *[F.col(c).alias(f"_new_{c}") for c in values], F.lit(True).alias("_updated")
+    )
+    joined = current.join(fresh, keys, "full_outer")
+    updated = F.coalesce(F.col("_updated"), F.lit(False))
+    return joined.select(
+        *keys, *[F.when(updated, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in values]
+    )
 
 
 def remove_stop_words(tokens: DataFrame, stop: DataFrame, word: str = "word") -> DataFrame:

@@ -280,3 +280,12 @@ def test_results_ignore_partitioning(spark, sf001):
         assert spark_rows(reports.area_report(log)) == base
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_upsert_replaces_adds_and_keeps(spark):
+    from adlens.operators.lookup import upsert_lookup
+
+    current = spark.createDataFrame([("a", "old"), ("b", "keep"), (None, "nullkey")], "k string, v string")
+    updates = spark.createDataFrame([("a", "new"), ("c", None)], "k string, v string")
+    got = sorted(map(tuple, upsert_lookup(current, updates, "k").collect()), key=str)
+    assert got == sorted([("a", "new"), ("b", "keep"), (None, "nullkey"), ("c", None)], key=str)
