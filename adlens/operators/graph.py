@@ -100,8 +100,13 @@ def connected_components(
     Vertices are the ``vertices`` ids plus every edge endpoint; isolated
     vertices label themselves. Self-loops and repeated edges change nothing.
     """
-    stars = component_edges(edges, src, dst)
-    ends = edges.select(F.col(src).alias("v")).unionByName(edges.select(F.col(dst).alias("v")))
+    # Distinct pairs are checkpointed once; the vertex set and the rounds both
+    # read them, so an expensive edge input (such as a scan of the whole log)
+    # is evaluated a single time.
+    ensure_checkpoint_dir(edges.sparkSession)
+    pairs = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct().checkpoint()
+    stars = component_edges(pairs)
+    ends = pairs.select(F.col("src").alias("v")).unionByName(pairs.select(F.col("dst").alias("v")))
     if vertices is not None:
         ends = ends.unionByName(vertices.select(F.col(vertex_id).alias("v")))
     nodes = ends.where(F.col("v").isNotNull()).distinct()
