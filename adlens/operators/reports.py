@@ -82,16 +82,29 @@ def metric_counts(
 def metric_tables(log: DataFrame, keys: list[str] | None = None) -> dict[str, DataFrame]:
     """Nine separate per-group metric tables, each holding only groups with a qualifying row.
 
-    They are projections of one conditional aggregate, so Spark evaluates a
-    single scan and shuffle and reuses it for all nine tables.
+    All nine come from one conditional aggregate turned into long form
+    ``(keys..., metric, qualifying, count, amount)``; every table reads that
+    same subtree, so Spark scans and shuffles the log once and reuses the
+    exchange for the other eight.
     """
     keys = AREA_KEYS if keys is None else keys
     preds = metric_predicates("independent")
-    marks = {f"_has_{m}": F.count_if(preds["wins" if m in MONEY_METRICS else m]) for m in METRICS}
+    qualifying = {m: F.count_if(preds["wins" if m in MONEY_METRICS else m]) for m in METRICS}
     both = log.groupBy(*normalize_keys(log, keys)).agg(
-        *metric_aggregates("independent"), *[v.alias(k) for k, v in marks.items()]
+        *metric_aggregates("independent"), *[v.alias(f"_n_{m}") for m, v in qualifying.items()]
     )
-    return {m: both.where(F.col(f"_has_{m}") > 0).select(*keys, m) for m in METRICS}
+    rows = []
+    for m in METRICS:
+        count = F.lit(None).cast("bigint") if m in MONEY_METRICS else F.col(m)
+        amount = F.col(m) if m in MONEY_METRICS else F.lit(None).cast("double")
+        rows.append(F.struct(F.lit(m).alias("metric"), F.col(f"_n_{m}").alias("qualifying"),
+                             count.alias("count"), amount.alias("amount")))
+    long = both.select(*keys, F.inline(F.array(*rows)))
+    tables = {}
+    for m in METRICS:
+        value = F.col("amount" if m in MONEY_METRICS else "count").alias(m)
+        tables[m] = long.where((F.col("metric") == m) & (F.col("qualifying") > 0)).select(*keys, value)
+    return tables
 
 
 def join_metric_tables(

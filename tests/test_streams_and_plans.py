@@ -142,3 +142,10 @@ def test_jobs_write_under_the_configured_work_folder(spark, sf001):
     catalog.area_counts(spark, sf001).count()
     after = set(os.listdir(spark.conf.get("spark.adlens.work.dir")))
     assert any(p.startswith("area_counts-") for p in after - before)
+
+
+def test_separate_metric_tables_share_one_aggregation(spark, sf001):
+    df = reports.territory_metric_report(catalog.ad_log(spark, sf001))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReusedExchange") >= 8
