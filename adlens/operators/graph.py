@@ -111,9 +111,10 @@ def connected_components(
         ends = ends.unionByName(vertices.select(F.col(vertex_id).alias("v")))
     nodes = ends.where(F.col("v").isNotNull()).distinct()
     labelled = nodes.join(stars, nodes["v"] == stars["hi"], "left")
+    # Callers join the labels more than once, so they are checkpointed too.
     return labelled.select(
         F.col("v").alias(out_id), F.coalesce(F.col("lo"), F.col("v")).alias(out_component)
-    )
+    ).checkpoint()
 
 
 def attach_components(rows: DataFrame, components: DataFrame, key: str, id_col: str = "id") -> DataFrame:

@@ -38,15 +38,16 @@ def identity_components(log: DataFrame) -> DataFrame:
 
 
 def identity_component_sizes(log: DataFrame) -> DataFrame:
-    """Per group: distinct ids and log rows whose primary id belongs to it."""
+    """Per group: distinct ids and log rows whose primary id belongs to it.
+
+    Rows are first counted per primary id, then one left join puts those
+    counts beside the group labels, and one aggregation gives both sizes.
+    """
     comps = identity_components(log)
     rows_per_id = with_primary_id(log).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    n_rows = rows_per_id.join(comps, "user_id").groupBy("component").agg(
-        F.sum("n").cast("bigint").alias("n_rows")
-    )
-    n_ids = comps.groupBy("component").agg(F.count(F.lit(1)).alias("n_ids"))
-    return n_ids.join(n_rows, "component", "left").select(
-        "component", "n_ids", F.coalesce("n_rows", F.lit(0).cast("bigint")).alias("n_rows")
+    sized = comps.join(rows_per_id, "user_id", "left")
+    return sized.groupBy("component").agg(
+        F.count(F.lit(1)).alias("n_ids"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows")
     )
 
 
