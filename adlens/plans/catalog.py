@@ -81,22 +81,39 @@ def _profile_inputs(spark, data_dir):
 # Reports ------------------------------------------------------------------------
 
 
-def _by(column: str):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return reports.dimension_report(ad_log(spark, data_dir), [column])
+def media_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine independent metrics per media type (long-tail, video, independent)."""
+    return reports.dimension_report(ad_log(spark, data_dir), ["mediatype"])
 
-    run.__name__ = f"report_by_{column}"
-    run.__doc__ = f"The nine independent metrics per distinct ``{column}``."
-    return run
 
+def channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine independent metrics per ad platform channel."""
+    return reports.dimension_report(ad_log(spark, data_dir), ["adplatformproviderid"])
 
-media_report = _by("mediatype")
-channel_report = _by("adplatformproviderid")
-os_report = _by("client")
-network_report = _by("networkmannername")
-carrier_report = _by("ispname")
-device_type_report = _by("devicetype")
-ad_slot_report = _by("adspacetype")
+
+def os_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine independent metrics per operating-system code (Android, iOS, Windows Phone, other)."""
+    return reports.dimension_report(ad_log(spark, data_dir), ["client"])
+
+
+def network_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine independent metrics per network type name, compared exactly."""
+    return reports.dimension_report(ad_log(spark, data_dir), ["networkmannername"])
+
+
+def carrier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine independent metrics per mobile carrier name, compared exactly."""
+    return reports.dimension_report(ad_log(spark, data_dir), ["ispname"])
+
+
+def device_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine independent metrics per device type (phone, tablet)."""
+    return reports.dimension_report(ad_log(spark, data_dir), ["devicetype"])
+
+
+def ad_slot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine independent metrics per ad slot type (banner, interstitial, full screen)."""
+    return reports.dimension_report(ad_log(spark, data_dir), ["adspacetype"])
 
 
 def dimension_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,27 +265,64 @@ def join_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Tags and profiles --------------------------------------------------------------
 
 
-def _single(tagger: str):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        log, apps, stop, districts = _profile_inputs(spark, data_dir)
-        return tagging.tag_rows(log, apps, stop, districts, (tagger,))
+def _tags_of(spark: SparkSession, data_dir: str, tagger: str) -> DataFrame:
+    log, apps, stop, districts = _profile_inputs(spark, data_dir)
+    return tagging.tag_rows(log, apps, stop, districts, (tagger,))
+
+
+def tag_ad_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags each log row with its ad slot type code and name."""
+    return _tags_of(spark, data_dir, "ad_slot")
+
+
+def tag_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags each log row with its ad platform channel."""
+    return _tags_of(spark, data_dir, "channel")
+
+
+def tag_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags each log row with its app name, from the row or the app dictionary."""
+    return _tags_of(spark, data_dir, "app")
+
+
+def tag_os(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags each log row with its operating system."""
+    return _tags_of(spark, data_dir, "os")
+
+
+def tag_device_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags each log row with its device model name."""
+    return _tags_of(spark, data_dir, "device_model")
+
+
+def tag_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags each log row with its network type."""
+    return _tags_of(spark, data_dir, "network")
+
+
+def tag_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags each log row with its mobile carrier."""
+    return _tags_of(spark, data_dir, "carrier")
+
+
+def tag_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags each log row with its province and city."""
+    return _tags_of(spark, data_dir, "area")
+
+
+def tag_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags each log row with its keywords of three to eight characters that are not stop words."""
+    return _tags_of(spark, data_dir, "keywords")
+
 
-    run.__name__ = f"tag_{tagger}"
-    run.__doc__ = f"Tags of the ``{tagger}`` tagger for every log row."
-    return run
+def tag_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags each log row with its business districts of its geohash cell."""
+    return _tags_of(spark, data_dir, "districts")
 
 
-tag_ad_slot = _single("ad_slot")
-tag_channel = _single("channel")
-tag_app = _single("app")
-tag_os = _single("os")
-tag_device_model = _single("device_model")
-tag_network = _single("network")
-tag_carrier = _single("carrier")
-tag_area = _single("area")
-tag_keywords = _single("keywords")
-tag_districts = _single("districts")
-tag_secondary_ids = _single("secondary_ids")
+def tag_secondary_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags each log row with its device ids after its primary id, with weight 0."""
+    return _tags_of(spark, data_dir, "secondary_ids")
 
 
 def tag_log(spark: SparkSession, data_dir: str) -> DataFrame:
