@@ -31,6 +31,13 @@ from adlens.sources.log import ingest_raw_log, parse_request_time
 BATCH_COLUMN = "batch_id"
 LINE_SCHEMA = StructType([StructField("value", StringType(), True)])
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+# State kept on local disk in RocksDB rather than in executor memory, so per-user
+# tag state can grow past what the executors' heaps hold.
+ROCKSDB_STATE_STORE = (
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+)
+
 
 def read_stream(
     spark: SparkSession,
@@ -62,7 +69,14 @@ def start_updates(
     available_now: bool = True,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregation, writing each batch's changed keys under ``output_path``."""
+    """Run a streaming aggregation, writing each batch's changed keys under ``output_path``.
+
+    Unless the application configuration names a state store, state goes to
+    RocksDB (a setting the session keeps for later streams too).
+    """
+    spark = aggregated.sparkSession
+    if not _state_store_chosen(spark):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
     writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -75,6 +89,11 @@ def start_updates(
     return writer.start()
 
 
+def _state_store_chosen(spark: SparkSession) -> bool:
+    """True when the user set the state store explicitly in the application's configuration."""
+    return spark.sparkContext.getConf().contains(STATE_STORE_CONF)
+
+
 def read_latest(spark: SparkSession, output_path: str, keys: list[str], values: list[str]) -> DataFrame:
     """The latest written value of every key of a streaming report."""
     written = spark.read.parquet(output_path)
