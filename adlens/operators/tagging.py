@@ -214,13 +214,19 @@ def tag_audience_sizes(profiles: DataFrame) -> DataFrame:
 REACH_RSD = 0.01
 
 
-def approx_reach_by_tag(log, apps, stop, districts, rsd: float = REACH_RSD) -> DataFrame:
-    """Estimated distinct users per tag, from the tag stream directly (no per-user shuffle)."""
+def approx_reach_by_tag(log, apps, stop, districts) -> DataFrame:
+    """Distinct users per tag (with positive weight).
+
+    The tag vocabulary is large (every keyword is a tag) and most tags are
+    rare, so a distinct-count sketch per tag would hold ~13 KB per tag in
+    every task at the precision needed. Counting distinct ``(tag, user)``
+    pairs instead needs only a partially aggregated shuffle of the pairs, and
+    the figure is exact.
+    """
     keyed = with_primary_id(log)
     tags = tag_rows(keyed, apps, stop, districts, BUILTIN_TAGGERS, carry=("user_id",))
-    return tags.where(F.col("weight") > 0).groupBy("tag").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("reach")
-    )
+    pairs = tags.where(F.col("weight") > 0).select("tag", "user_id").distinct()
+    return pairs.groupBy("tag").agg(F.count(F.lit(1)).alias("reach"))
 
 
 def approx_reach(df: DataFrame, keys: list, rsd: float = REACH_RSD) -> DataFrame:

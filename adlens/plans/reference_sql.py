@@ -399,6 +399,8 @@ TAG_AUDIENCE_SIZES = f"""
 SELECT tag, CAST(count(*) AS BIGINT) AS users, CAST(sum(weight) AS BIGINT) AS total_weight
 FROM ({USER_PROFILES}) WHERE weight > 0 GROUP BY tag"""
 
+APPROX_REACH_BY_TAG = f"SELECT tag, users AS reach FROM ({TAG_AUDIENCE_SIZES})"
+
 _UNIFIED_POSITIVE = f"list_distinct(list_concat({_SLOT}, {_CHANNEL}, {_OS}, {_DEVICE}, {_NETWORK}, {_CARRIER}, {_AREA}, {_APP}))"
 
 UNIFIED_PROFILES = f"""
@@ -497,7 +499,8 @@ SELECT {_cleaned_columns()},
   {REQUEST_TIME.replace("requestdate", "callbackdate")} AS callback_time
 FROM ad_log"""
 
-# Query name to reference SQL. Estimating queries have no exact statement and no entry.
+# Query name to reference SQL. The sketch-based reach estimates (by area and by
+# app) have no exact statement and no entry; reach by tag is counted exactly.
 REFERENCE_SQL = {
     "media_report": MEDIA_REPORT,
     "channel_report": CHANNEL_REPORT,
@@ -533,6 +536,7 @@ REFERENCE_SQL = {
     "identity_components": IDENTITY_COMPONENTS,
     "identity_component_sizes": IDENTITY_COMPONENT_SIZES,
     "tag_audience_sizes": TAG_AUDIENCE_SIZES,
+    "approx_reach_by_tag": APPROX_REACH_BY_TAG,
     "label_log_components": LABEL_LOG_COMPONENTS,
     "area_counts": AREA_COUNTS,
     "area_report": AREA_REPORT,
