@@ -11,7 +11,8 @@ adaptive skew handling. Each round is checkpointed into the session's
 checkpoint folder to cut lineage. The number of rounds grows with the log of
 the longest chain, not with its length.
 
-The graph is never collected: the driver only reads one boolean per round.
+The graph is never collected: the driver only asks, once per round, whether
+any edge changed.
 """
 
 from __future__ import annotations
@@ -79,9 +80,9 @@ def component_edges(
             nxt = _round(nxt.select("hi", "lo"))
         nxt = nxt.checkpoint()
         done += rounds_per_checkpoint
-        changed = nxt.agg(F.max("changed")).first()[0]
+        converged = nxt.where(F.col("changed")).isEmpty()
         current = nxt.select("hi", "lo")
-        if not changed:
+        if converged:
             return current
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
