@@ -191,3 +191,32 @@ def test_rule_path_without_firing_rules_equals_builtin_tags(spark, sf001):
     rows = sorted(map(tuple, builtin.collect()))
     assert sorted(map(tuple, never.collect())) == rows
     assert sorted(map(tuple, empty.collect())) == rows
+
+
+def _bisect_geohash(lat: float, lon: float, precision: int = 8) -> str:
+    """Textbook geohash: halve the longitude and latitude ranges in turn, longitude first."""
+    alphabet = "0123456789bcdefghjkmnpqrstuvwxyz"
+    lat_rng, lon_rng = [-90.0, 90.0], [-180.0, 180.0]
+    bits, even = [], True
+    while len(bits) < 5 * precision:
+        rng, v = (lon_rng, lon) if even else (lat_rng, lat)
+        mid = (rng[0] + rng[1]) / 2
+        if v >= mid:
+            bits.append(1)
+            rng[0] = mid
+        else:
+            bits.append(0)
+            rng[1] = mid
+        even = not even
+    return "".join(alphabet[int("".join(map(str, bits[i:i + 5])), 2)] for i in range(0, len(bits), 5))
+
+
+def test_geohash_matches_bisection_on_random_points(spark):
+    import random
+
+    rnd = random.Random(5)
+    pts = [(round(rnd.uniform(-89.9, 89.9), 6), round(rnd.uniform(-179.9, 179.9), 6)) for _ in range(300)]
+    df = spark.createDataFrame([(str(a), str(b)) for a, b in pts], "lat string, long string")
+    got = {(r.lat, r.long): r.geohash for r in with_geohash(df).collect()}
+    for a, b in pts:
+        assert got[(str(a), str(b))] == _bisect_geohash(a, b), (a, b)
