@@ -68,11 +68,14 @@ def start_updates(
     checkpoint: str,
     available_now: bool = True,
     name: str | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Run a streaming aggregation, writing each batch's changed keys under ``output_path``.
 
-    Unless the application configuration names a state store, state goes to
-    RocksDB (a setting the session keeps for later streams too).
+    By default the query processes what is available and stops; with
+    ``interval`` (such as ``"1 minute"``) it keeps running, one micro-batch per
+    interval. Unless the application configuration names a state store, state
+    goes to RocksDB (a setting the session keeps for later streams too).
     """
     spark = aggregated.sparkSession
     if not _state_store_chosen(spark):
@@ -84,7 +87,9 @@ def start_updates(
     )
     if name:
         writer = writer.queryName(name)
-    if available_now:
+    if interval:
+        writer = writer.trigger(processingTime=interval)
+    elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
@@ -132,30 +137,38 @@ def user_profile_updates(log_stream: DataFrame, apps, stop, districts) -> DataFr
 
 
 def run_area_report(
-    spark: SparkSession, log_path: str, output_path: str, checkpoint: str, **stream_opts
+    spark: SparkSession, log_path: str, output_path: str, checkpoint: str,
+    interval: str | None = None, **stream_opts,
 ) -> StreamingQuery:
+    """Stream the area report from a folder of typed log files."""
     stream = read_stream(spark, log_path, LOG_SCHEMA, **stream_opts)
-    return start_updates(area_report_updates(stream), output_path, checkpoint)
+    return start_updates(area_report_updates(stream), output_path, checkpoint, interval=interval)
 
 
 def run_hourly_report(
-    spark: SparkSession, log_path: str, output_path: str, checkpoint: str, **stream_opts
+    spark: SparkSession, log_path: str, output_path: str, checkpoint: str,
+    interval: str | None = None, **stream_opts,
 ) -> StreamingQuery:
+    """Stream the hourly report from a folder of typed log files."""
     stream = read_stream(spark, log_path, LOG_SCHEMA, **stream_opts)
-    return start_updates(hourly_report_updates(stream), output_path, checkpoint)
+    return start_updates(hourly_report_updates(stream), output_path, checkpoint, interval=interval)
 
 
 def run_app_report(
-    spark: SparkSession, lines_path: str, apps: DataFrame, output_path: str, checkpoint: str, **stream_opts
+    spark: SparkSession, lines_path: str, apps: DataFrame, output_path: str, checkpoint: str,
+    interval: str | None = None, **stream_opts,
 ) -> StreamingQuery:
+    """Stream the exclusive app report from a folder of raw line tables and a static dictionary."""
     stream = read_stream(spark, lines_path, LINE_SCHEMA, **stream_opts)
-    return start_updates(app_report_updates(stream, apps), output_path, checkpoint)
+    return start_updates(app_report_updates(stream, apps), output_path, checkpoint, interval=interval)
 
 
 def run_user_profiles(
     spark: SparkSession, log_path: str, apps, stop, districts, output_path: str, checkpoint: str,
-    **stream_opts,
+    interval: str | None = None, **stream_opts,
 ) -> StreamingQuery:
+    """Stream per-user tag weights from a folder of typed log files and static dictionaries."""
     stream = read_stream(spark, log_path, LOG_SCHEMA, **stream_opts)
-    return start_updates(user_profile_updates(stream, apps, stop, districts), output_path, checkpoint)
+    updates = user_profile_updates(stream, apps, stop, districts)
+    return start_updates(updates, output_path, checkpoint, interval=interval)
 
