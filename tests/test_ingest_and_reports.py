@@ -30,6 +30,7 @@ def test_strict_split_drops_trailing_empty_fields(spark):
 
 
 def test_integer_fields_parse_strictly(spark):
+    # Made-up log lines with deliberately broken numbers.
     raws = ["", "x", "1.5", " 1", "2147483648", "+7"]
     # Put each raw value into requestmode (position 8).
     texts = []
@@ -236,6 +237,7 @@ def test_csv_reader_keeps_short_rows(spark, tmp_path):
 def test_bzip2_lines_ingest_to_parquet(spark, tmp_path):
     import bz2
 
+    # Made-up log lines, plus one deliberately short line that must be dropped.
     rows = [dict(sessionid="a", requestmode=1, provincename="P"), dict(sessionid="b", winprice=3.5)]
     path = tmp_path / "log.bz2"
     path.write_bytes(bz2.compress(("\n".join(log_line(**r) for r in rows) + "\nshort,line\n").encode()))

@@ -127,6 +127,7 @@ def test_box_is_strict(spark):
 
 
 def test_district_extraction_falls_back_to_first_poi(spark):
+    # Made-up geocoder answers, some deliberately malformed.
     prefix = "renderReverse&&renderReverse("
     bodies = [
         ("1", prefix + '{"result":{"business":"","pois":[{"tag":"a(b)"},{"tag":"x"}]}})', "a(b)"),
