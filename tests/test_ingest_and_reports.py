@@ -291,3 +291,14 @@ def test_upsert_replaces_adds_and_keeps(spark):
     updates = spark.createDataFrame([("a", "new"), ("c", None)], "k string, v string")
     got = sorted(map(tuple, upsert_lookup(current, updates, "k").collect()), key=str)
     assert got == sorted([("a", "new"), ("b", "keep"), (None, "nullkey"), ("c", None)], key=str)
+
+
+def test_command_line_runs_a_job(spark, sf001):
+    from adlens.plans import cli
+
+    out = fresh_path(spark, "cli_counts")
+    cli.main(["area-counts", os.path.join(sf001, "ad_log.parquet"), out])
+    back = spark.read.schema("provincename string, cityname string, ct bigint").json(out)
+    assert back.agg(F.sum("ct")).first()[0] == spark.read.parquet(os.path.join(sf001, "ad_log.parquet")).count()
+    with pytest.raises(SystemExit):
+        cli.main(["no-such-job"])
