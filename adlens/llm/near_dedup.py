@@ -53,7 +53,7 @@ def minwise_tokens(hashes: np.ndarray) -> np.ndarray:
     """For each of TOKENS orders, the smallest shingle, as 32 bits."""
     best = np.full(TOKENS, 2**64 - 1, dtype="uint64")
     for part in np.array_split(hashes, len(hashes) // 20_000 + 1):
-        np.minimum(best, (part[:, None] * _FACTORS).min(0), out=best)
+        np.minimum(best, (part[:, None] * _FACTORS).min(0, initial=np.uint64(2**64 - 1)), out=best)
     return (mix(best) >> np.uint64(32)).astype("uint32")
 
 
