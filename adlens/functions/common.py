@@ -60,7 +60,7 @@ def parse_int_strict(c: str | Column) -> Column:
     integer parser rather than Spark's lenient cast.
     """
     c = col(c)
-    return F.when(c.rlike("^[+-]?[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike("^[+-]?[0-9]+\\z"), c.try_cast("int"))
 
 
 def normalize_keys(df, keys: list[str]) -> list[Column]:

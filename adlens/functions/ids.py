@@ -62,8 +62,3 @@ def secondary_user_ids() -> list[Column]:
             out.append(F.when(seen, _prefixed(prefix, c)))
         seen = non_empty(c) if seen is None else (seen | non_empty(c))
     return out
-
-
-def primary_id(ids: Column) -> Column:
-    """The first id of an id list, NULL for an empty list."""
-    return F.get(ids, 0)

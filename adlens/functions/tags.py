@@ -100,7 +100,7 @@ def keyword_candidates() -> Column:
     """
     ws = CONTROL_AND_SPACE
     joined = F.regexp_replace(text("keywords"), f"{ws}*\\|{ws}*", "|")
-    trimmed = F.regexp_replace(joined, f"^{ws}+|{ws}+$", "")
+    trimmed = F.regexp_replace(joined, f"^{ws}+|{ws}+\\z", "")
     return F.array_distinct(F.split(trimmed, "\\|", -1))
 
 

@@ -7,9 +7,8 @@ answers; the published dictionary is then upserted into a new location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from adlens.functions.tags import district_names
 from adlens.functions.geo import in_service_box, valid_coordinates, with_geohash
@@ -21,15 +20,6 @@ GEOCODER_CALLBACK_PREFIX = "renderReverse&&renderReverse("
 
 
 
-def geocoder_schema(fallback_list: str = "pois", fallback_field: str = "tag") -> StructType:
-    """The parts of a geocoder answer the district extraction reads."""
-    item = StructType([StructField(fallback_field, StringType())])
-    result = StructType(
-        [StructField("business", StringType()), StructField(fallback_list, ArrayType(item))]
-    )
-    return StructType([StructField("result", result)])
-
-
 def distinct_coordinates(log: DataFrame) -> DataFrame:
     """Distinct ``(lat, long)`` string pairs strictly inside the service box."""
     return log.select("lat", "long").where(in_service_box("lat", "long")).distinct()
@@ -59,14 +49,17 @@ def extract_districts(
     json_text = F.regexp_extract(
         b, "(?s)^\\Q" + GEOCODER_CALLBACK_PREFIX + "\\E(.*)\\)", 1
     )
-    doc = F.from_json(
-        F.when(b.startswith(GEOCODER_CALLBACK_PREFIX) & (json_text != ""), json_text),
-        geocoder_schema(fallback_list, fallback_field),
-        {"mode": "PERMISSIVE"},
-    )
-    business = F.when(doc["result"]["business"] != "", doc["result"]["business"])
-    first_tag = F.get(doc["result"][fallback_list], 0)[fallback_field]
-    fallback = F.when(first_tag != "", first_tag)
+    # In brackets, anything after the answer's closing brace makes the whole text invalid.
+    answer = F.when(b.startswith(GEOCODER_CALLBACK_PREFIX), F.try_parse_json(F.concat(F.lit("["), json_text, F.lit("]"))))
+    single = F.try_variant_get(answer, "$[1]", "variant").isNull()
+
+    def name_at(path: str) -> Column:
+        """The non-empty string at ``path``; values of other types are no names."""
+        value = F.try_variant_get(answer, f"$[0].result.{path}", "variant")
+        name = F.when(single & (F.schema_of_variant(value) == "STRING"), F.try_variant_get(value, "$", "string"))
+        return F.when(name != "", name)
+
+    business, fallback = name_at("business"), name_at(f"{fallback_list}[0].{fallback_field}")
     return responses.select("lat", "long", F.coalesce(business, fallback).alias("business"))
 
 

@@ -17,12 +17,14 @@ any edge changed.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
+logger = logging.getLogger(__name__)
 
 
 def _normalized(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -42,15 +44,17 @@ ROUND_JOIN_HINT = "merge"
 
 def _round(edges: DataFrame) -> DataFrame:
     """One large-star then one small-star round; ``changed`` marks any edge that moved."""
-    # Large star: every edge (hi, lo) is re-pointed to m(lo).
-    m = edges.groupBy("hi").agg(F.min("lo").alias("m")).hint(ROUND_JOIN_HINT)
+    # Large star: every edge (hi, lo) is re-pointed to m(lo). The minimum tables are
+    # checkpointed so that the join shuffles both of its sides: only then can
+    # adaptive execution split the partition of a hub.
+    m = edges.groupBy("hi").agg(F.min("lo").alias("m")).checkpoint().hint(ROUND_JOIN_HINT)
     large = edges.join(m.withColumnRenamed("hi", "lo"), "lo", "left").select(
         "hi",
         F.coalesce(F.col("m"), F.col("lo")).alias("lo"),
         F.col("m").isNotNull().alias("moved"),
-    )
+    ).checkpoint()
     # Small star: each hi and all its smaller neighbours point to their minimum.
-    m1 = large.groupBy("hi").agg(F.min("lo").alias("m"), F.max("moved").alias("moved"))
+    m1 = large.groupBy("hi").agg(F.min("lo").alias("m"), F.max("moved").alias("moved")).checkpoint()
     linked = large.join(m1.select("hi", "m").hint(ROUND_JOIN_HINT), "hi").where(
         F.col("lo") != F.col("m")
     )
@@ -63,28 +67,22 @@ def component_edges(
     edges: DataFrame,
     src: str = "src",
     dst: str = "dst",
-    max_rounds: int = MAX_ROUNDS,
-    rounds_per_checkpoint: int = 1,
 ) -> DataFrame:
     """Star edges ``(hi, lo)``: every non-minimal vertex points to its component's minimum.
 
-    ``rounds_per_checkpoint`` rounds run between checkpoints; the last of them
-    decides convergence, since a round that changes nothing is a fixpoint.
+    Rounds run until one changes nothing.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     current = _normalized(edges, src, dst).checkpoint()
     done = 0
-    while done < max_rounds:
-        nxt = current
-        for _ in range(rounds_per_checkpoint):
-            nxt = _round(nxt.select("hi", "lo"))
-        nxt = nxt.checkpoint()
-        done += rounds_per_checkpoint
-        converged = nxt.where(F.col("changed")).isEmpty()
-        current = nxt.select("hi", "lo")
-        if converged:
+    while True:
+        following = _round(current).checkpoint()
+        done += 1
+        changed = not following.where(F.col("changed")).isEmpty()
+        logger.info("components: round %d %s", done, "moved edges" if changed else "changed nothing")
+        current = following.select("hi", "lo")
+        if not changed:
             return current
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def connected_components(

@@ -60,13 +60,22 @@ def label_log_components(log: DataFrame) -> DataFrame:
     )
 
 
+def _sum_tags(labelled_tags: DataFrame) -> DataFrame:
+    return labelled_tags.groupBy("component", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
+
+
 def _group_tags(labelled_tags: DataFrame) -> DataFrame:
-    summed = labelled_tags.groupBy("component", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
-    return summed.groupBy("component").agg(
+    return _sum_tags(labelled_tags).groupBy("component").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("tag", "weight")))).alias("tags")
     )
 
 
+def unified_profile_tags(log: DataFrame, apps: DataFrame, stop: DataFrame) -> DataFrame:
+    """The merged profiles as one row per group and tag, so a group may grow without a limit."""
+    tags = tag_rows(with_primary_id(log), apps, stop, None, UNIFIED_TAGGERS, carry=("user_id",))
+    return _sum_tags(merge_tag_weights(tags, "user_id").join(identity_components(log), "user_id"))
+
+
 def unified_profiles(log: DataFrame, apps: DataFrame, stop: DataFrame) -> DataFrame:
     """Per group of linked ids: the sorted distinct ids and the summed slot-to-keyword tags."""
     keyed = with_primary_id(log)

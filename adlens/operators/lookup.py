@@ -62,6 +62,12 @@ def resolve_app_names(
     )
 
 
+def app_report_by_id(log: DataFrame, apps: DataFrame, mode: str = "exclusive") -> DataFrame:
+    """The nine metrics per app id, with one of the names its rows resolve to; ids sharing a name stay apart."""
+    named = with_app_name(filter_has_app(log), apps, out="_resolved")
+    return named.groupBy(text("appid").alias("appid")).agg(F.min("_resolved").alias("appname"), *metric_aggregates(mode))
+
+
 def app_report(
     log: DataFrame, apps: DataFrame, mode: str = "exclusive", default: str | None = UNKNOWN_APP
 ) -> DataFrame:

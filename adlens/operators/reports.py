@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.common import normalize_keys, text
+from adlens.functions.ids import primary_user_id
 from adlens.functions.metrics import metric_aggregates, metric_predicates, row_contributions
 from adlens.schema import METRICS, MONEY_METRICS
 from adlens.sources.log import parse_request_time
@@ -55,6 +56,27 @@ def hourly_report(log: DataFrame, mode: str = "independent") -> DataFrame:
     return keyed.groupBy("day", "hour").agg(*metric_aggregates(mode))
 
 
+def session_funnel(log: DataFrame) -> DataFrame:
+    """Sessions requested, then shown, then clicked, per province and city of the request.
+
+    An impression or click counts for its session wherever it took place.
+    """
+    effective = F.col("iseffective") == 1
+    shown, clicked = (F.coalesce(F.max((F.col("requestmode") == m) & effective), F.lit(False)) for m in (2, 3))
+    sessions = log.groupBy("sessionid").agg(shown.alias("shown"), clicked.alias("clicked"))
+    asked = log.where(F.col("requestmode") == 1).select("sessionid", *normalize_keys(log, AREA_KEYS)).distinct()
+    return asked.join(sessions, "sessionid").groupBy(*AREA_KEYS).agg(
+        F.count(F.lit(1)).alias("requested"), F.count_if("shown").alias("shown"), F.count_if(F.col("shown") & F.col("clicked")).alias("clicked")
+    )
+
+
+def frequency_report(log: DataFrame) -> DataFrame:
+    """Per channel, how many devices saw exactly so many ads."""
+    seen = log.where((F.col("requestmode") == 2) & (F.col("iseffective") == 1)).withColumn("device_id", primary_user_id())
+    per_device = seen.where(F.col("device_id").isNotNull()).groupBy("adplatformproviderid", "device_id").agg(F.count(F.lit(1)).alias("frequency"))
+    return per_device.groupBy("adplatformproviderid", "frequency").agg(F.count(F.lit(1)).alias("devices"))
+
+
 def report_rates(report: DataFrame) -> DataFrame:
     """Add ``win_rate = wins / bids`` and ``click_rate = clicks / impressions``; NULL on a zero divisor."""
     return report.withColumns(

@@ -240,9 +240,12 @@ def approx_reach_by_area(log: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
     return approx_reach(keyed, normalize_keys(keyed, ["provincename", "cityname"]), rsd)
 
 
-def approx_reach_by_app(log: DataFrame, apps: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
-    """Estimated distinct primary ids per resolved app name."""
+def approx_reach_by_app(log: DataFrame, apps: DataFrame) -> DataFrame:
+    """Distinct primary ids per resolved app name.
+
+    Distinct pairs are counted: a sketch per name and task would take memory in
+    proportion to the number of apps.
+    """
     keyed = with_app_name(filter_has_app(with_primary_id(log)), apps, out="appname_resolved")
-    return keyed.groupBy(F.col("appname_resolved").alias("appname")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("reach")
-    )
+    pairs = keyed.select(F.col("appname_resolved").alias("appname"), "user_id").distinct()
+    return pairs.groupBy("appname").agg(F.count("user_id").alias("reach"))

@@ -135,9 +135,9 @@ def district_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the area report job into a new SQL table and read the table back."""
-    name = "area_report_" + uuid.uuid4().hex[:12]
-    settings = jobs.sql_settings(spark, table=name)
-    if not settings.get("url"):
+    configured = spark.conf.get("spark.adlens.sql.table", None)
+    settings = jobs.sql_settings(spark, table=configured or "area_report_" + uuid.uuid4().hex[:12])
+    if not settings.get("url") and not settings.get("path"):
         settings["path"] = fresh_path(spark, "area_report_table")
     table = jobs.area_report_job(spark, table_path(data_dir, "ad_log"), settings)
     if settings.get("url"):
@@ -427,6 +427,41 @@ def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unified_profile_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles merged across linked device ids, one row per group and tag."""
+    return identity.unified_profile_tags(ad_log(spark, data_dir), app_dict(spark, data_dir), stop_words(spark, data_dir))
+
+
+def app_report_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the report per app id into text and read it back."""
+    out = fresh_path(spark, "app_report_by_id")
+    jobs.app_report_by_id_job(spark, table_path(data_dir, "ad_log_text"), table_path(data_dir, "app_dict"), out)
+    return writers.read_report_text(spark, out, ["appid", "appname"])
+
+
+def dimension_report_exclusive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the exclusive report by media type, channel, OS and network into text and read it back."""
+    out = fresh_path(spark, "dimension_report_exclusive")
+    jobs.dimension_report_job(spark, table_path(data_dir, "ad_log_text"), out)
+    report = writers.read_report_text(spark, out, reports.DEFAULT_DIMENSIONS)
+    return report.withColumns({c: F.col(c).cast("int") for c in reports.DEFAULT_DIMENSIONS[:3]})
+
+
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions from request through impression to click, per area of the request."""
+    return reports.session_funnel(ad_log(spark, data_dir))
+
+
+def frequency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many devices of each channel saw ads once, twice and so on."""
+    return reports.frequency_report(ad_log(spark, data_dir))
+
+
+def raw_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine short raw lines and count empty and malformed fields of the others."""
+    return jobs.raw_log_quality_job(spark, table_path(data_dir, "ad_log_text"), fresh_path(spark, "quarantine"))
+
+
 # Streams ------------------------------------------------------------------------
 
 
@@ -435,6 +470,11 @@ def _stream_dirs(spark, label):
     return fresh_path(spark, label + "_out"), fresh_path(spark, label + "_checkpoint")
 
 
+def _stream_path(data_dir: str, table: str) -> str:
+    """A pattern that a stream reads alike whether the table is one file or a folder of them."""
+    return f"{data_dir}/{{{table}}}.parquet"
+
+
 def _finish(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -443,33 +483,27 @@ def _finish(query) -> None:
 
 def stream_area_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "stream_area_report")
-    _finish(streams.run_area_report(spark, data_dir, out, ckpt, file_pattern="ad_log.parquet"))
+    _finish(streams.run_area_report(spark, _stream_path(data_dir, "ad_log"), out, ckpt))
     return streams.read_latest(spark, out, reports.AREA_KEYS, METRICS)
 
 
 def stream_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "stream_hourly_report")
-    _finish(streams.run_hourly_report(spark, data_dir, out, ckpt, file_pattern="ad_log.parquet"))
+    _finish(streams.run_hourly_report(spark, _stream_path(data_dir, "ad_log"), out, ckpt))
     return streams.read_latest(spark, out, ["day", "hour"], METRICS)
 
 
 def stream_app_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "stream_app_report")
     apps = app_dict(spark, data_dir)
-    _finish(
-        streams.run_app_report(spark, data_dir, apps, out, ckpt, file_pattern="ad_log_text.parquet")
-    )
+    _finish(streams.run_app_report(spark, _stream_path(data_dir, "ad_log_text"), apps, out, ckpt))
     return streams.read_latest(spark, out, ["appname"], METRICS)
 
 
 def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "stream_user_profiles")
     _, apps, stop, districts = _profile_inputs(spark, data_dir)
-    _finish(
-        streams.run_user_profiles(
-            spark, data_dir, apps, stop, districts, out, ckpt, file_pattern="ad_log.parquet"
-        )
-    )
+    _finish(streams.run_user_profiles(spark, _stream_path(data_dir, "ad_log"), apps, stop, districts, out, ckpt))
     return streams.read_latest(spark, out, ["user_id", "tag"], ["weight"])
 
 

@@ -62,11 +62,16 @@ def ingest_job(
 # Reports ------------------------------------------------------------------------
 
 
-def area_report_job(spark: SparkSession, input_path: str, settings: dict | None = None) -> str:
-    """Independent area report into the configured SQL table; fails if the table exists."""
+def area_report_job(
+    spark: SparkSession, input_path: str, settings: dict | None = None, mode: str = "errorifexists"
+) -> str:
+    """Independent area report into the configured SQL table.
+
+    ``mode`` says what happens if the table exists: fail, ``append`` or ``overwrite``.
+    """
     log = logsrc.read_log_parquet(spark, input_path)
     report = reports.area_report(log)
-    return writers.write_sql_table(report, settings or sql_settings(spark))
+    return writers.write_sql_table(report, settings or sql_settings(spark), mode)
 
 
 def area_counts_job(spark: SparkSession, input_path: str, output_path: str) -> None:
@@ -90,6 +95,27 @@ def app_report_job(spark: SparkSession, log_path: str, dict_path: str, output_pa
     writers.write_report_text(lookup.app_report(typed, apps, "exclusive"), output_path, ["appname"])
 
 
+def app_report_by_id_job(spark: SparkSession, log_path: str, dict_path: str, output_path: str) -> None:
+    """Exclusive-mode report per app id from raw lines, as text: id, name, then the metrics."""
+    typed = logsrc.ingest_raw_log(read_line_table(spark, log_path))
+    apps = dictionaries.parse_app_dict(read_lines_ordered(spark, dict_path))
+    writers.write_report_text(lookup.app_report_by_id(typed, apps), output_path, ["appid", "appname"])
+
+
+def dimension_report_job(spark: SparkSession, input_path: str, output_path: str, dims: list[str] | None = None) -> None:
+    """Exclusive-mode report over any log columns from raw lines, as text."""
+    dims = list(dims or reports.DEFAULT_DIMENSIONS)
+    typed = logsrc.ingest_raw_log(read_line_table(spark, input_path))
+    writers.write_report_text(reports.dimension_report(typed, dims, "exclusive"), output_path, dims)
+
+
+def raw_log_quality_job(spark: SparkSession, input_path: str, quarantine_path: str) -> DataFrame:
+    """Write the lines that ingest drops to ``quarantine_path`` and report on the columns of the rest."""
+    lines = read_line_table(spark, input_path)
+    logsrc.short_lines(lines).write.text(quarantine_path)
+    return logsrc.field_quality(logsrc.split_log(lines))
+
+
 def publish_app_dict_job(
     spark: SparkSession, dict_path: str, output_path: str, current_path: str | None = None
 ) -> None:

@@ -45,16 +45,31 @@ def write_json(df: DataFrame, path: str, single_file: bool = False, mode: str =
     out.write.mode(mode).json(path)
 
 
+# Signs that would end a line or a field, and how report text spells them; the
+# backslash comes first, so that every other spelling stays its own.
+TEXT_ESCAPES = {"\\": "\\e", "\n": "\\n", "\r": "\\r", ",": "\\c"}
+
+
 def _text_field(c: Column) -> Column:
-    return F.coalesce(c.cast("string"), F.lit(TEXT_NULL))
+    for sign, spelling in TEXT_ESCAPES.items():
+        c = F.replace(c.cast("string"), F.lit(sign), F.lit(spelling))
+    return F.coalesce(c, F.lit(TEXT_NULL))
+
+
+def _from_text(c: Column) -> Column:
+    value = F.when(c != F.lit(TEXT_NULL), c)
+    for sign, spelling in reversed(TEXT_ESCAPES.items()):
+        value = F.replace(value, F.lit(spelling), F.lit(sign))
+    return value
 
 
 def write_report_text(
-    df: DataFrame, path: str, keys: list[str], single_file: bool = True, mode: str = "errorifexists"
+    df: DataFrame, path: str, keys: list[str], single_file: bool = False, mode: str = "errorifexists"
 ) -> None:
     """Keys then the nine metrics, comma-joined, one line per group, no header or quoting.
 
-    NULL is written as ``\\N``.
+    NULL is written as ``\\N``; line breaks, commas and backslashes in names are
+    spelled with a backslash, so every name reads back as it was.
     """
     line = F.concat_ws(",", *[_text_field(F.col(c)) for c in [*keys, *METRICS]])
     out = df.select(line.alias("value"))
@@ -66,24 +81,13 @@ def write_report_text(
 def read_report_text(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Read back report text written by :func:`write_report_text`.
 
-    The metrics are the last nine fields. With one key the key is everything
-    before them (so a name may contain commas); with several keys they are
-    split at commas.
+    Names and metrics come back exactly as they were written.
     """
+    parts = F.split("value", ",", -1)
     lines = spark.read.text(path)
-    metric_part = ",".join(["([^,]*)"] * len(METRICS))
-    pattern = f"^(.*),{metric_part}$"
-    cols = []
-    prefix = F.regexp_extract("value", pattern, 1)
-    if len(keys) == 1:
-        key_cols = [prefix]
-    else:
-        parts = F.split(prefix, ",", len(keys))
-        key_cols = [F.get(parts, i) for i in range(len(keys))]
-    for name, c in zip(keys, key_cols):
-        cols.append(F.when(c != F.lit(TEXT_NULL), c).alias(name))
+    cols = [_from_text(F.get(parts, i)).alias(name) for i, name in enumerate(keys)]
     for i, m in enumerate(METRICS):
-        raw = F.regexp_extract("value", pattern, i + 2)
+        raw = F.get(parts, len(keys) + i)
         cols.append(raw.cast("double" if m in MONEY_METRICS else "bigint").alias(m))
     return lines.select(*cols)
 

@@ -91,7 +91,7 @@ def parse_identity_records(lines: DataFrame, value: str = "value") -> DataFrame:
         pairs,
         lambda p: F.struct(
             p["tag"].alias("tag"),
-            F.when(p["w"].rlike("^[+-]?[0-9]+$"), p["w"].try_cast("int")).alias("weight"),
+            F.when(p["w"].rlike("^[+-]?[0-9]+\\z"), p["w"].try_cast("int")).alias("weight"),
         ),
     )
     tags = F.filter(typed, lambda p: p["weight"].isNotNull())

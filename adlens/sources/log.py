@@ -16,7 +16,8 @@ from adlens.functions.common import jvm_trim, parse_double, parse_int_strict
 from adlens.schema import LOG_COLUMNS, LOG_SCHEMA, LOG_WIDTH
 
 # The two request-time layouts found in the log.
-REQUEST_TIME_FORMATS = ("yyyy-M-dd HH:mm:ss", "yyyy/MM/dd HH:mm:ss")
+# Both layouts of request times: 2026-03-02 10:00:00 (the month may have one digit) and 2026/03/02 10:00:00.
+REQUEST_TIME = r"^\d{4}(-\d{1,2}-|/\d{2}/)\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def read_raw_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -36,7 +37,7 @@ def split_log_strict(lines: DataFrame, value: str = "value") -> DataFrame:
     This is the stricter splitter of some ingest jobs: a row whose last column
     is empty is rejected because its trailing field disappears.
     """
-    trimmed = F.regexp_replace(F.col(value), ",+$", "")
+    trimmed = F.regexp_replace(F.col(value), ",+\\z", "")
     fields = F.split(trimmed, ",", -1)
     return lines.select(fields.alias("fields")).where(F.size("fields") == LOG_WIDTH)
 
@@ -63,16 +64,37 @@ def parse_log(split: DataFrame, fields: str = "fields") -> DataFrame:
     )
 
 
+def short_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """The lines that ingest drops for having too few fields, unchanged."""
+    return lines.where(F.coalesce(F.size(F.split(F.col(value), ",", -1)), F.lit(0)) < LOG_WIDTH)
+
+
+def field_quality(split: DataFrame, fields: str = "fields") -> DataFrame:
+    """Per column of the log, how many lines leave it empty and how many hold a malformed number there."""
+    counts = []
+    for i, (name, dtype) in enumerate(LOG_COLUMNS):
+        raw = F.get(F.col(fields), i)
+        parsed = parse_int_strict(raw) if isinstance(dtype, IntegerType) else parse_double(raw) if isinstance(dtype, DoubleType) else raw
+        counts += [F.count_if(raw == "").alias(f"empty_{name}"), F.count_if((raw != "") & parsed.isNull()).alias(f"malformed_{name}")]
+    columns = [
+        F.struct(F.lit(n).alias("column_name"), F.col(f"empty_{n}").alias("empty"), F.col(f"malformed_{n}").alias("malformed"))
+        for n, _ in LOG_COLUMNS
+    ]
+    return split.agg(*counts).select(F.inline(F.array(*columns)))
+
+
 def ingest_raw_log(lines: DataFrame, value: str = "value") -> DataFrame:
     """Raw lines to the typed ad log: split, keep wide-enough lines, type."""
     return parse_log(split_log(lines, value))
 
 
 def parse_request_time(c: str | Column) -> Column:
-    """Parse a request time in either log layout into a ``TIMESTAMP_NTZ``; NULL when neither fits."""
+    """Parse a request time in either log layout into a ``TIMESTAMP_NTZ``; NULL when neither fits.
+
+    The session's time zone plays no part, so hours that summer time skips are kept.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    parsed = F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in REQUEST_TIME_FORMATS])
-    return parsed.cast("timestamp_ntz")
+    return F.when(c.rlike(REQUEST_TIME), F.translate(c, "/", "-").try_cast("timestamp_ntz"))
 
 
 def clean_log(log: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from adlens.schema import LOG_SCHEMA
 from adlens.sources.log import ingest_raw_log, parse_request_time
 
 BATCH_COLUMN = "batch_id"
+FILES_PER_BATCH = 1000  # so that a backlog is worked off in several batches
 LINE_SCHEMA = StructType([StructField("value", StringType(), True)])
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -43,7 +44,7 @@ def read_stream(
     spark: SparkSession,
     path: str,
     schema: StructType,
-    files_per_trigger: int | None = None,
+    files_per_trigger: int | None = FILES_PER_BATCH,
     file_pattern: str | None = None,
 ) -> DataFrame:
     """A Parquet folder as a stream of rows; ``file_pattern`` restricts which files are read."""
@@ -96,12 +97,40 @@ def start_updates(
 
 def _state_store_chosen(spark: SparkSession) -> bool:
     """True when the user set the state store explicitly in the application's configuration."""
-    return spark.sparkContext.getConf().contains(STATE_STORE_CONF)
+    if spark.sparkContext.getConf().contains(STATE_STORE_CONF):
+        return True
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    return spark.conf.get(STATE_STORE_CONF, default) not in (default, ROCKSDB_STATE_STORE)
 
 
-def read_latest(spark: SparkSession, output_path: str, keys: list[str], values: list[str]) -> DataFrame:
+def compact(
+    spark: SparkSession, output_path: str, keys: list[str], values: list[str], compacted_path: str, earlier: str | None = None
+) -> None:
+    """Write the latest row of every key, with its batch, to a new place.
+
+    :func:`read_latest` then reads that and the batches after it. Batches up to
+    the newest one compacted are no longer needed; ``earlier`` is the previous
+    compaction, if there was one.
+    """
+    written = _written(spark, output_path, earlier)
+    newest = F.max_by(F.struct(BATCH_COLUMN, *values), F.col(BATCH_COLUMN)).alias("_v")
+    written.groupBy(*keys).agg(newest).select(*keys, "_v.*").write.parquet(compacted_path)
+
+
+def _written(spark: SparkSession, output_path: str, compacted_path: str | None) -> DataFrame:
+    batches = spark.read.parquet(output_path)
+    if not compacted_path:
+        return batches
+    compacted = spark.read.parquet(compacted_path)
+    last = compacted.agg(F.max(BATCH_COLUMN)).first()[0]
+    return compacted.unionByName(batches.where(F.col(BATCH_COLUMN) > (-1 if last is None else last)))
+
+
+def read_latest(
+    spark: SparkSession, output_path: str, keys: list[str], values: list[str], compacted_path: str | None = None
+) -> DataFrame:
     """The latest written value of every key of a streaming report."""
-    written = spark.read.parquet(output_path)
+    written = _written(spark, output_path, compacted_path)
     latest = written.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
     )

@@ -37,13 +37,22 @@ def _components(spark, vertices, edges):
     return {r.id: r.component for r in connected_components(e, v).collect()}
 
 
-def test_demo_graph(spark):
-    ages = {1: 23, 2: 22, 6: 24, 9: 18, 133: 33, 16: 23, 21: 25, 44: 20, 138: 31, 5: 28, 7: 19, 158: 26}
-    edges = [(1, 133), (2, 133), (9, 133), (6, 133), (6, 138), (16, 138), (44, 138), (21, 138), (5, 158), (7, 158)]
-    members = spark.createDataFrame([(k, f"v{k}", a) for k, a in ages.items()], "id bigint, name string, age int")
-    links = spark.createDataFrame(edges, "src bigint, dst bigint")
-    got = {r.component: [m.id for m in r.members] for r in component_members(members, links).collect()}
-    assert got == {1: [1, 2, 6, 9, 16, 21, 44, 133, 138], 5: [5, 7, 158]}
+def test_members_of_two_families_and_a_loner(spark):
+    members = spark.createDataFrame(
+        [(10, "ann", 31), (11, None, 5), (12, "", -1), (40, "bo", None), (41, "cy", 62), (77, "di", 44)],
+        "id bigint, name string, age int",
+    )
+    links = spark.createDataFrame([(12, 11), (11, 10), (41, 40), (40, 41)], "src bigint, dst bigint")
+    got = {r.component: [(m.id, m.name, m.age) for m in r.members] for r in component_members(members, links).collect()}
+    assert got == {
+        10: [(10, "ann", 31), (11, None, 5), (12, "", -1)], 40: [(40, "bo", None), (41, "cy", 62)], 77: [(77, "di", 44)]
+    }
+
+
+def test_a_hub_with_most_edges(spark):
+    edges = [(0, i) for i in range(1, 3000)] + [(5000 + i, 5001 + i) for i in range(50)]
+    got = _components(spark, [], edges)
+    assert set(got.values()) == {0, 5000} and len(got) == 3051
 
 
 def test_empty_isolated_self_loops_duplicates_and_edge_only_ends(spark):
