@@ -151,7 +151,8 @@ def _promising(words: np.ndarray, counts: np.ndarray, percent: int) -> bytes | N
 
 def drop_repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "text", percent: int = 80, min_words: int = 5) -> DataFrame:
     """``documents`` without the lines that repeat earlier ones; other columns and all rows stay."""
-    gone = repeated_lines(documents, key=key, text=text, percent=percent, min_words=min_words).groupBy("id").agg(F.collect_set("line").alias("_gone"))
-    joined = documents.join(gone.withColumnRenamed("id", "_id"), F.col(key).cast("long") == F.col("_id"), "left")
-    left = F.filter(F.split(F.col(text), "\n", -1), lambda line, i: ~F.array_contains("_gone", i))
-    return joined.withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))).select(*documents.columns)
+    gone = repeated_lines(documents, key=key, text=text, percent=percent, min_words=min_words).groupBy("id").agg(F.collect_set("line").alias("lines"))
+    joined = documents.join(gone, documents[key].cast("long") == gone["id"], "left")
+    left = F.filter(F.split(documents[text], "\n", -1), lambda line, i: ~F.array_contains(gone["lines"], i))
+    mended = F.when(gone["lines"].isNull(), documents[text]).otherwise(F.array_join(left, "\n"))
+    return joined.select(*(mended.alias(c) if c == text else documents[c] for c in documents.columns))

@@ -31,6 +31,7 @@ from adlens.operators.graph import component_edges
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 TREES, DEPTH = 12, 3  # minwise tokens on the way to a first node: one tree uses DEPTH of them
 TOKENS = 48
+BRANCHINGS = 2  # how often a large node branches before what is left of it is compared block by block
 
 
 def shingles(text: str | None, words: int = 5) -> np.ndarray:
@@ -137,13 +138,14 @@ def near_duplicates(
     sets = rows.join(wanted, "id", "left_semi").mapInPandas(full_sets, "id long, tokens binary, shingles binary").checkpoint()
     links, level = None, 0
     while True:
-        compared = _compare_small(met.filter(F.col("size") <= small_node), sets, percent)
+        in_blocks = level > BRANCHINGS
+        compared = _compare_small(met if in_blocks else met.filter(F.col("size") <= small_node), sets, percent)
         links = compared if links is None else links.unionByName(compared)
         large = met.filter(F.col("size") > small_node)
-        if large.isEmpty():
+        if in_blocks or large.isEmpty():
             break
         level += 1
-        pivots, met = _branch(large, sets, percent, level)
+        pivots, met = _branch(large, sets, percent, level, small_node)
         links = links.unionByName(pivots)
     joined = component_edges(links, "a", "b").select(F.col("hi").alias("first"), F.col("lo").alias("component"))
     labelled = groups.select("same", "n", "first").join(joined, "first", "left").select("same", "n", F.coalesce("component", "first").alias("component")).checkpoint()
@@ -170,37 +172,49 @@ def _compare_small(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return met.select("node", "id").join(sets, "id").groupBy("node").applyInPandas(solve, "a long, b long").checkpoint()
 
 
-def _branch(large: DataFrame, sets: DataFrame, percent: int, level: int) -> tuple[DataFrame, DataFrame]:
-    """Link a large node's documents to its pivot, and deal out nodes not yet connected by further minwise tokens."""
+def _branch(large: DataFrame, sets: DataFrame, percent: int, level: int, small_node: int) -> tuple[DataFrame, DataFrame]:
+    """Link a large node's documents to its pivot, and deal out nodes not yet connected by further minwise tokens.
+
+    A node that is still large after BRANCHINGS levels holds documents too alike to
+    part: it is cut into blocks, and every two blocks become a node.
+    """
     pivot_sets = large.select("pivot").distinct().join(sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("other")), "pivot").checkpoint()
     pairs = large.select("node", "size", "pivot", "id").join(sets, "id").join(pivot_sets, "pivot")
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             alike = [bool(similar([np.frombuffer(a, dtype="uint64")], np.frombuffer(b, dtype="uint64"), percent)[0]) for a, b in zip(batch["shingles"], batch["other"])]
-            yield batch[["node", "pivot", "id", "tokens"]].assign(alike=alike)
+            yield batch[["node", "size", "pivot", "id", "tokens"]].assign(alike=alike)
 
-    checked = pairs.mapInPandas(check, "node long, pivot long, id long, tokens binary, alike boolean").checkpoint()
+    checked = pairs.mapInPandas(check, "node long, size long, pivot long, id long, tokens binary, alike boolean").checkpoint()
     links = checked.filter("alike AND id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
     open_nodes = checked.groupBy("node").agg(F.min("alike").alias("connected")).filter("NOT connected").select("node").checkpoint()
 
     def descend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each node picks its own tokens, three on average, and a document follows each of them."""
+        """Each node picks its own two pairs of tokens, and a document follows both."""
         for batch in batches:
             nodes, ids = [], []
             for node, i, t in zip(batch["node"], batch["id"], batch["tokens"]):
                 draw = mix(np.arange(TOKENS, dtype="uint64") + np.array(node).astype("int64").view("uint64") + np.uint64(level * 1000))
-                picked = np.argsort(draw)[:3]
-                nodes += mix(draw[picked] + np.frombuffer(t, dtype="uint32")[picked]).view("int64").tolist()
-                ids += [i] * len(picked)
+                picked = np.argsort(draw)[:4]
+                steps = mix(draw[picked] + np.frombuffer(t, dtype="uint32")[picked])
+                nodes += mix(steps[:2] * np.uint64(31) + steps[2:]).view("int64").tolist()
+                ids += [i, i]
             yield pd.DataFrame({"node": nodes, "id": ids})
 
-    deeper = checked.join(open_nodes, "node").select("node", "id", "tokens").mapInPandas(descend, "node long, id long")
+    left = checked.join(open_nodes, "node")
+    if level <= BRANCHINGS:
+        deeper = left.select("node", "id", "tokens").mapInPandas(descend, "node long, id long")
+    else:
+        blocks = F.greatest(F.ceil(F.col("size") * 2 / small_node), F.lit(2)).cast("int")
+        dealt = left.select("node", "id", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))
+        other = dealt.select("node", "id", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        deeper = other.select(F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "id")
     return links, _without_repeats(deeper).checkpoint()
 
 
 def drop_near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 85) -> DataFrame:
     """``documents`` with one document of each component kept, columns unchanged."""
     found = near_duplicates(documents, key=key, text=text, words=words, percent=percent)
-    gone = found.filter("NOT kept").select(F.col(key).alias("_gone")).distinct()
-    return documents.join(gone, F.col(key).cast("long") == F.col("_gone"), "left_anti")
+    gone = found.filter("NOT kept").select(F.col(key).alias("gone")).distinct()
+    return documents.join(gone, documents[key].cast("long") == gone["gone"], "left_anti")
