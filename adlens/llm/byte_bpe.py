@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 # How a text is cut into pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_WORDS = 600_000
+TEXTS_AT_ONCE = 500  # a text cut into words takes many times its size
 CLOSING_SIGNS = ".,;:!?|#$%&*"
 # A text with runs of white space, or any but spaces and line breaks, is not cut into words.
 SPACES_IN_NEED_OF_CARE = ["  ", "\n\n", " \n", "\n ", "\0", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
@@ -107,6 +108,9 @@ class ByteBpe:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as 32-bit numbers in the machine's (little-endian) order."""
+        return [ids for start in range(0, len(texts), TEXTS_AT_ONCE) for ids in self._encode_some(texts[start : start + TEXTS_AT_ONCE])]
+
+    def _encode_some(self, texts: list[str | None]) -> list[bytes]:
         split, whole = [], []
         for text in texts:
             if not text or any(s in text for s in SPACES_IN_NEED_OF_CARE):

@@ -86,56 +86,73 @@ def repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     shared = documents.sparkSession.sparkContext.broadcast(_word_counts(rows))
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = shared.value
+    def each_line(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(i, line, words) for i, t in zip(batch["id"], batch["text"]) for line, words in line_sets(t, min_words, counts)]
-            yield pd.DataFrame({
-                "same": [int(mix(w).sum(dtype="uint64").view("int64")) for _, _, w in found],
-                "id": [i for i, _, _ in found], "line": [x for _, x, _ in found], "words": [_promising(w, counts, percent) for _, _, w in found],
-            })
+            found = [(_name(words), i, line) for i, t in zip(batch["id"], batch["text"]) for line, words in line_sets(t, min_words, None)]
+            yield pd.DataFrame(found, columns=["same", "id", "line"])
 
-    # Lines without a partner for any of their rarest words carry no words: only an equal set can match them.
-    lines = rows.mapInPandas(describe, "same long, id long, line int, words binary").checkpoint()
-    firsts = lines.groupBy("same").agg(F.min(F.struct("id", "line", "words")).alias("first"), F.count("*").alias("n")).select("same", "n", "first.*").checkpoint()
-
-    def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rarest_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The prefix of each line; a word that occurs once in the corpus can't lead to a partner."""
+        counts = shared.value
         for batch in batches:
-            sets = [np.frombuffer(w, dtype="int64") for w in batch["words"]]
-            sizes = np.array([len(w) for w in sets], dtype="int64")
-            heads = [w[: _prefix(len(w), percent)] for w in sets]
-            n = [len(h) for h in heads]
+            parts = []
+            for t in batch["text"]:
+                for _, words in line_sets(t, min_words, counts):
+                    head = words[: _prefix(len(words), percent)]
+                    places = np.flatnonzero(counts[head % np.uint64(COUNTERS)] > 1)
+                    parts.append((head[places].view("int64"), places, len(words), _name(words)))
+            n = [len(p[1]) for p in parts]
             yield pd.DataFrame({
-                "word": np.concatenate(heads) if heads else [], "place": np.concatenate([np.arange(k) for k in n]) if n else [],
-                "size": np.repeat(sizes, n), "same": np.repeat(batch["same"].to_numpy(), n),
-                "id": np.repeat(batch["id"].to_numpy(), n), "line": np.repeat(batch["line"].to_numpy(), n),
+                "word": np.concatenate([p[0] for p in parts]) if parts else [], "place": np.concatenate([p[1] for p in parts]) if parts else [],
+                "size": np.repeat([p[2] for p in parts], n), "same": np.repeat([p[3] for p in parts], n),
             })
 
-    heads = firsts.filter("words IS NOT NULL").mapInPandas(prefixes, "word long, place int, size int, same long, id long, line int")
-    often = heads.groupBy("word").count().filter("count > 1").select("word").checkpoint()
-    heads = heads.join(often, "word").checkpoint()
+    lines = rows.mapInPandas(each_line, "same long, id long, line int").checkpoint()
+    firsts = lines.groupBy("same").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n")).select("same", "n", "first.*").checkpoint()
+    heads = rows.select("text").mapInPandas(rarest_words, "word long, place int, size int, same long").distinct()
     a, b = heads.alias("a"), heads.alias("b")
     needed = F.ceil((F.col("a.size") + F.col("b.size")) * percent / (100 + percent) - 1e-9)
-    reach = 1 + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) - 1 + F.least("a.place", "b.place")
-    earlier = (F.col("a.id") < F.col("b.id")) | ((F.col("a.id") == F.col("b.id")) & (F.col("a.line") < F.col("b.line")))
+    reach = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) + F.least("a.place", "b.place")
     alike = (F.col("a.size") * 100 >= F.col("b.size") * percent) & (F.col("b.size") * 100 >= F.col("a.size") * percent)
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & earlier & alike & (reach >= needed)).select(F.col("a.same").alias("one"), F.col("b.same").alias("same")).distinct()
-    sets = firsts.filter("words IS NOT NULL").select("same", "words")
+    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.same") < F.col("b.same")) & alike & (reach >= needed))
+    pairs = pairs.select(F.col("a.same").alias("one"), F.col("b.same").alias("other")).distinct().checkpoint()
+
+    def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [
+                (_name(words), i, line, words.tobytes())
+                for i, t, wanted in zip(batch["id"], batch["text"], map(set, batch["wanted"]))
+                for line, words in line_sets(t, min_words, None) if line in wanted
+            ]
+            yield pd.DataFrame(found, columns=["same", "id", "line", "words"])
+
+    candidates = pairs.select(F.explode(F.array("one", "other")).alias("same")).distinct()
+    wanted = firsts.join(candidates, "same").groupBy("id").agg(F.collect_list("line").alias("wanted"))
+    sets = rows.join(wanted, "id").mapInPandas(full_sets, "same long, id long, line int, words binary").dropDuplicates(["same"]).checkpoint()
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The later line of each pair that is similar enough."""
         for batch in batches:
-            good = []
-            for x, y in zip(batch["words"], batch["other"]):
-                x, y = np.frombuffer(x, dtype="int64"), np.frombuffer(y, dtype="int64")
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.loc[good, ["same"]]
-
-    near = pairs.join(sets, "same").join(sets.select(F.col("same").alias("one"), F.col("words").alias("other")), "one").mapInPandas(verify, "same long").distinct()
+            later = []
+            for x, y in zip(batch["a"], batch["b"]):
+                one, other = np.frombuffer(x["words"], dtype="uint64"), np.frombuffer(y["words"], dtype="uint64")
+                common = len(np.intersect1d(one, other, assume_unique=True))
+                if 100 * common >= percent * (len(one) + len(other) - common):
+                    later.append(max((x["id"], x["line"], x["same"]), (y["id"], y["line"], y["same"]))[2])
+            yield pd.DataFrame({"same": later})
+
+    whole = F.struct("same", "id", "line", "words")
+    both = pairs.join(sets.select(F.col("same").alias("one"), whole.alias("a")), "one").join(sets.select(F.col("same").alias("other"), whole.alias("b")), "other")
+    near = both.select("a", "b").mapInPandas(verify, "same long").distinct()
     gone = firsts.join(near.withColumn("near", F.lit(True)), "same", "left").filter("n > 1 OR near").select(
         "same", "near", F.col("id").alias("first_id"), F.col("line").alias("first_line")
     ).checkpoint()
-    return lines.select("same", "id", "line").join(gone, "same").filter("near OR id <> first_id OR line <> first_line").select("id", "line")
+    return lines.join(gone, "same").filter("near OR id <> first_id OR line <> first_line").select("id", "line")
+
+
+def _name(words: np.ndarray) -> int:
+    """One number for a set of words, whatever their order."""
+    return int(mix(words).sum(dtype="uint64").view("int64"))
 
 
 def _prefix(size: int, percent: int) -> int:
@@ -143,12 +160,6 @@ def _prefix(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1
 
 
-def _promising(words: np.ndarray, counts: np.ndarray, percent: int) -> bytes | None:
-    """The words as bytes, if one of the rarest occurs more than once in the corpus."""
-    head = words[: _prefix(len(words), percent)]
-    return words.tobytes() if (counts[head % np.uint64(COUNTERS)] > 1).any() else None
-
-
 def drop_repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "text", percent: int = 80, min_words: int = 5) -> DataFrame:
     """``documents`` without the lines that repeat earlier ones; other columns and all rows stay."""
     gone = repeated_lines(documents, key=key, text=text, percent=percent, min_words=min_words).groupBy("id").agg(F.collect_set("line").alias("lines"))
