@@ -3,7 +3,7 @@
 A line is the set of its words. Words are ordered by rarity, so two similar lines
 must share one of their few rarest words (prefix filter), at places that leave
 room for the overlap they need (positional filter), and have about as many words
-(length filter). What passes is verified on the full sets, and the later line goes.
+(length filter); 64 parity bits of each line rule out most chance meetings. What passes is verified on the full sets, and the later line goes.
 
 Rarity comes from a table of counters of fixed size that words are hashed into;
 words that share a counter only sort less well, which costs time, never a match.
@@ -100,21 +100,24 @@ def repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "te
                 for _, words in line_sets(t, min_words, counts):
                     head = words[: _prefix(len(words), percent)]
                     places = np.flatnonzero(counts[head % np.uint64(COUNTERS)] > 1)
-                    parts.append((head[places].view("int64"), places, len(words), _name(words)))
+                    parts.append((head[places].view("int64"), places, len(words), _name(words), _parity(words)))
             n = [len(p[1]) for p in parts]
             yield pd.DataFrame({
                 "word": np.concatenate([p[0] for p in parts]) if parts else [], "place": np.concatenate([p[1] for p in parts]) if parts else [],
                 "size": np.repeat([p[2] for p in parts], n), "same": np.repeat([p[3] for p in parts], n),
+                "parity": np.repeat(np.array([p[4] for p in parts], dtype="int64"), n),
             })
 
     lines = rows.mapInPandas(each_line, "same long, id long, line int").checkpoint()
     firsts = lines.groupBy("same").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n")).select("same", "n", "first.*").checkpoint()
-    heads = rows.select("text").mapInPandas(rarest_words, "word long, place int, size int, same long").distinct()
+    heads = rows.select("text").mapInPandas(rarest_words, "word long, place int, size int, same long, parity long").distinct()
     a, b = heads.alias("a"), heads.alias("b")
     needed = F.ceil((F.col("a.size") + F.col("b.size")) * percent / (100 + percent) - 1e-9)
     reach = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) + F.least("a.place", "b.place")
     alike = (F.col("a.size") * 100 >= F.col("b.size") * percent) & (F.col("b.size") * 100 >= F.col("a.size") * percent)
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.same") < F.col("b.same")) & alike & (reach >= needed))
+    # Each word in just one of two lines flips one parity at most.
+    close = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)
+    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.same") < F.col("b.same")) & alike & (reach >= needed) & close)
     pairs = pairs.select(F.col("a.same").alias("one"), F.col("b.same").alias("other")).distinct().checkpoint()
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -155,6 +158,11 @@ def _name(words: np.ndarray) -> int:
     return int(mix(words).sum(dtype="uint64").view("int64"))
 
 
+def _parity(words: np.ndarray) -> int:
+    """Whether an even or odd number of words fall into each of 64 classes, as bits."""
+    return int(np.bitwise_xor.reduce(np.uint64(1) << (words >> np.uint64(40)) % np.uint64(64)).view("int64"))
+
+
 def _prefix(size: int, percent: int) -> int:
     """How many of the rarest words a line must show so that any similar line shares one of them."""
     return size - -(-size * percent // 100) + 1
