@@ -3,8 +3,8 @@
 Every window of ``length`` bytes has an anchor: the 16-byte gram with the smallest
 hash in it. Equal windows have equal anchors, so windows are compared in runs that
 share one. A run whose whole span occurred earlier goes at once; only where spans
-around one anchor differ (at the ends of a repeat, and in periodic text) are single
-windows compared. All comparisons are by 64-bit hashes of whole spans.
+around one anchor differ (at the ends of a repeat, and in periodic text) are windows
+compared, first in blocks by the bytes they share, then one by one. All comparisons are by 64-bit hashes of whole spans.
 
 This replaces sorting all suffixes: it groups just what a suffix array would put
 side by side with a common prefix of ``length`` bytes, in one pass instead of one
@@ -25,9 +25,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.span_hashes import span_hashes
+from adlens.llm.span_hashes import mix, span_hashes
+from adlens.llm.stored import stored
 
 GRAM = 16
+#: Windows around one anchor are first compared in so many blocks.
+BLOCKS = 5
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -39,6 +42,17 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - (width - span)], values[width - span :]) if width > span else values
 
 
+def _anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each gram, the least one in each window, and the places of grams that are least somewhere."""
+    at = np.arange(len(data) - GRAM + 1)
+    grams = span_hashes(data, at, at + GRAM)
+    width = length - GRAM + 1
+    least = _sliding(grams, width, np.minimum)
+    # A gram is an anchor somewhere if it equals the largest minimum of the windows around it.
+    padded = np.concatenate([np.zeros(width - 1, dtype="uint64"), least, np.zeros(width - 1, dtype="uint64")])
+    return grams, least, np.flatnonzero(grams == _sliding(padded, width, np.maximum))
+
+
 RUN = {"gram": "int64", "span": "int64", "start": "int32", "stop": "int32", "periodic": "bool"}
 
 
@@ -46,15 +60,10 @@ def anchor_runs(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor, as the columns of RUN; their windows start at ``start`` to ``stop``."""
     if len(data) < length:
         return tuple(np.zeros(0, dtype=t) for t in RUN.values())
-    at = np.arange(len(data) - GRAM + 1)
-    grams = span_hashes(data, at, at + GRAM)
+    grams, least, anchors = _anchors(data, length)
     width = length - GRAM + 1
-    least = _sliding(grams, width, np.minimum)
     starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
     stops = np.append(starts[1:] - 1, len(least) - 1)
-    # A gram is an anchor somewhere if it equals the largest minimum of the windows around it.
-    padded = np.concatenate([np.zeros(width - 1, dtype="uint64"), least, np.zeros(width - 1, dtype="uint64")])
-    anchors = np.flatnonzero(grams == _sliding(padded, width, np.maximum))
     order = np.argsort(grams[anchors], kind="stable")
     values, places = grams[anchors][order], anchors[order]
     twice = np.unique(values[1:][(values[1:] == values[:-1]) & (np.diff(places) < width)])
@@ -62,6 +71,25 @@ def anchor_runs(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     return firsts.view("int64"), span_hashes(data, starts, stops + length).view("int64"), starts, stops, np.isin(firsts, twice)
 
 
+def window_blocks(data: bytes, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring windows in blocks: a hash of the bytes that all windows of a block share, its first and last start.
+
+    Blocks are laid out from the first anchor in each window, so equal windows lie in
+    blocks of equal hash. ``at`` holds the starts of the windows, in order.
+    """
+    grams, least, anchors = _anchors(data, length)
+    names, which = np.unique(grams[anchors], return_inverse=True)
+    size = len(data) + 1
+    places = np.sort(which * size + anchors)
+    anchor = places[np.searchsorted(places, np.searchsorted(names, least[at]) * size + at)] % size
+    step = -(-(length - GRAM + 1) // BLOCKS)
+    block = (anchor - at) // step
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(anchor) != 0) | (np.diff(block) != 0) | (np.diff(at) != 1)]))
+    core = anchor[new] - block[new] * step
+    shared = span_hashes(data, core, core - step + 1 + length)
+    return mix(shared + block[new].astype("uint64")).view("int64"), at[new], at[np.append(new[1:], len(at)) - 1]
+
+
 def covered(size: int, starts: np.ndarray, stops: np.ndarray, length: int) -> np.ndarray:
     """Which bytes lie in a window that starts in one of the ranges."""
     edges = np.zeros(size + 1, dtype="int64")
@@ -82,14 +110,29 @@ def repeated_ranges(documents: DataFrame, *, key: str = "doc_id", text: str = "t
                 yield pd.DataFrame(columns).assign(id=np.repeat(batch["id"].to_numpy(), [len(x[0]) for x in found]))
 
     runs = rows.mapInPandas(find, "gram long, span long, start int, stop int, periodic boolean, id long")
+    # Most grams occur once in the corpus; only runs around the others can repeat.
+    grams = runs.groupBy("gram").agg(F.sum(F.when(F.col("periodic"), 2).otherwise(1)).alias("n")).filter("n > 1").select("gram")
+    runs = stored(runs.join(stored(grams, "repeated-grams"), "gram"), "runs")
     spans = runs.groupBy("gram", "span").agg(F.min(F.struct("id", "start", "stop", "periodic")).alias("first"), F.count("*").alias("n"))
-    spans = spans.checkpoint()
-    again = spans.filter("n > 1").select("span", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start"))
-    whole = runs.select("span", "id", "start", "stop").join(again, "span").filter("id <> first_id OR start <> first_start").select("id", "start", "stop")
+    spans = stored(spans, "spans")
+    again = spans.filter("n > 1").select("gram", "span", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start"))
+    whole = runs.join(again, ["gram", "span"]).filter("id <> first_id OR start <> first_start").select("id", "start", "stop")
 
-    mixed = spans.groupBy("gram").agg(F.count("*").alias("spans")).filter("spans > 1").checkpoint()
+    mixed = stored(spans.groupBy("gram").agg(F.count("*").alias("spans")).filter("spans > 1"), "mixed-grams")
     single = spans.select("gram", "first.*").join(mixed, "gram", "left").filter("periodic OR spans IS NOT NULL")
-    wanted = single.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
+    wanted = stored(single.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges")), "wanted-ranges")
+
+    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i, t, ranges in zip(batch["id"], batch["text"], batch["ranges"]):
+                at = np.unique(np.concatenate([np.arange(r["start"], r["stop"] + 1) for r in ranges]))
+                shared, starts, stops = window_blocks(t.encode("utf-8", "replace"), at, length)
+                yield pd.DataFrame({"block": shared, "id": i, "start": starts, "stop": stops})
+
+    # Only windows in blocks that occur twice can be equal, so only those are compared one by one.
+    parts = stored(rows.join(wanted, "id").mapInPandas(blocks, "block long, id long, start int, stop int"), "window-blocks")
+    twice = stored(parts.groupBy("block").agg(F.count("*").alias("n")).filter("n > 1").select("block"), "repeated-blocks")
+    wanted = parts.join(twice, "block").groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -100,8 +143,9 @@ def repeated_ranges(documents: DataFrame, *, key: str = "doc_id", text: str = "t
                 ids = np.repeat(some["id"].to_numpy(), [len(at) for at in places])
                 yield pd.DataFrame({"window": np.concatenate(hashes), "id": ids, "start": np.concatenate(places)})
 
-    each = rows.join(wanted, "id").mapInPandas(windows, "window long, id long, start int").checkpoint()
-    earliest = each.groupBy("window").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n").checkpoint()
+    each = stored(rows.join(wanted, "id").mapInPandas(windows, "window long, id long, start int"), "windows")
+    earliest = each.groupBy("window").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    earliest = stored(earliest, "repeated-windows")
     later = each.join(earliest, "window").filter("id <> first.id OR start <> first.start").select("id", "start", F.col("start").alias("stop"))
     return whole.unionByName(later)
 
@@ -109,6 +153,7 @@ def repeated_ranges(documents: DataFrame, *, key: str = "doc_id", text: str = "t
 def remove_repeated(documents: DataFrame, *, key: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
     """One row per document: its key, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept`` (the bytes left) and ``kept_sha256``."""
     ranges = repeated_ranges(documents, key=key, text=text, length=length).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
+    ranges = stored(ranges, "repeated-ranges")
     rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(ranges, "id", "left")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
