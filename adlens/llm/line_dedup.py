@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm.near_dedup import LOWER
 from adlens.llm.span_hashes import mix, span_hashes
+from adlens.llm.stored import stored
 
 COUNTERS = 1 << 20
 SEGMENTS = 64
@@ -87,30 +88,22 @@ def repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     shared = documents.sparkSession.sparkContext.broadcast(_word_counts(rows))
 
     def each_line(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [(_name(words), i, line) for i, t in zip(batch["id"], batch["text"]) for line, words in line_sets(t, min_words, None)]
-            yield pd.DataFrame(found, columns=["same", "id", "line"])
-
-    def rarest_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The prefix of each line; a word that occurs once in the corpus can't lead to a partner."""
+        """Each line with its prefix; a word that occurs once in the corpus can't lead to a partner and is 0 there."""
         counts = shared.value
         for batch in batches:
-            parts = []
-            for t in batch["text"]:
-                for _, words in line_sets(t, min_words, counts):
+            found = []
+            for i, t in zip(batch["id"], batch["text"]):
+                for line, words in line_sets(t, min_words, counts):
                     head = words[: _prefix(len(words), percent)]
-                    places = np.flatnonzero(counts[head % np.uint64(COUNTERS)] > 1)
-                    parts.append((head[places].view("int64"), places, len(words), _name(words), _parity(words)))
-            n = [len(p[1]) for p in parts]
-            yield pd.DataFrame({
-                "word": np.concatenate([p[0] for p in parts]) if parts else [], "place": np.concatenate([p[1] for p in parts]) if parts else [],
-                "size": np.repeat([p[2] for p in parts], n), "same": np.repeat([p[3] for p in parts], n),
-                "parity": np.repeat(np.array([p[4] for p in parts], dtype="int64"), n),
-            })
-
-    lines = rows.mapInPandas(each_line, "same long, id long, line int").checkpoint()
-    firsts = lines.groupBy("same").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n")).select("same", "n", "first.*").checkpoint()
-    heads = rows.select("text").mapInPandas(rarest_words, "word long, place int, size int, same long, parity long").distinct()
+                    head = np.where(counts[head % np.uint64(COUNTERS)] > 1, head, np.uint64(0)).view("int64")
+                    found.append((_name(words), i, line, len(words), _parity(words), head))
+            yield pd.DataFrame(found, columns=["same", "id", "line", "size", "parity", "head"])
+
+    lines = stored(rows.mapInPandas(each_line, "same long, id long, line int, size int, parity long, head array<long>"), "lines")
+    # Lines of the same words have the same prefix, so the first one stands for all.
+    firsts = lines.groupBy("same").agg(F.min(F.struct("id", "line", "size", "parity", "head")).alias("first"), F.count("*").alias("n"))
+    firsts = stored(firsts.select("same", "n", "first.*"), "first-lines")
+    heads = firsts.select("same", "size", "parity", F.posexplode("head").alias("place", "word")).filter("word <> 0")
     a, b = heads.alias("a"), heads.alias("b")
     needed = F.ceil((F.col("a.size") + F.col("b.size")) * percent / (100 + percent) - 1e-9)
     reach = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) + F.least("a.place", "b.place")
@@ -118,7 +111,7 @@ def repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     # Each word in just one of two lines flips one parity at most.
     close = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)
     pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.same") < F.col("b.same")) & alike & (reach >= needed) & close)
-    pairs = pairs.select(F.col("a.same").alias("one"), F.col("b.same").alias("other")).distinct().checkpoint()
+    pairs = stored(pairs.select(F.col("a.same").alias("one"), F.col("b.same").alias("other")).distinct(), "line-pairs")
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -130,8 +123,9 @@ def repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "te
             yield pd.DataFrame(found, columns=["same", "id", "line", "words"])
 
     candidates = pairs.select(F.explode(F.array("one", "other")).alias("same")).distinct()
-    wanted = firsts.join(candidates, "same").groupBy("id").agg(F.collect_list("line").alias("wanted"))
-    sets = rows.join(wanted, "id").mapInPandas(full_sets, "same long, id long, line int, words binary").dropDuplicates(["same"]).checkpoint()
+    wanted = stored(firsts.select("same", "id", "line").join(candidates, "same").groupBy("id").agg(F.collect_list("line").alias("wanted")), "wanted-lines")
+    sets = rows.join(wanted, "id").mapInPandas(full_sets, "same long, id long, line int, words binary")
+    sets = stored(sets.dropDuplicates(["same"]), "line-sets")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The later line of each pair that is similar enough."""
@@ -147,10 +141,9 @@ def repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     whole = F.struct("same", "id", "line", "words")
     both = pairs.join(sets.select(F.col("same").alias("one"), whole.alias("a")), "one").join(sets.select(F.col("same").alias("other"), whole.alias("b")), "other")
     near = both.select("a", "b").mapInPandas(verify, "same long").distinct()
-    gone = firsts.join(near.withColumn("near", F.lit(True)), "same", "left").filter("n > 1 OR near").select(
-        "same", "near", F.col("id").alias("first_id"), F.col("line").alias("first_line")
-    ).checkpoint()
-    return lines.join(gone, "same").filter("near OR id <> first_id OR line <> first_line").select("id", "line")
+    gone = firsts.select("same", "n", F.col("id").alias("first_id"), F.col("line").alias("first_line")).join(near.withColumn("near", F.lit(True)), "same", "left")
+    gone = stored(gone.filter("n > 1 OR near").drop("n"), "repeated-lines")
+    return lines.select("same", "id", "line").join(gone, "same").filter("near OR id <> first_id OR line <> first_line").select("id", "line")
 
 
 def _name(words: np.ndarray) -> int:
@@ -171,6 +164,7 @@ def _prefix(size: int, percent: int) -> int:
 def drop_repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "text", percent: int = 80, min_words: int = 5) -> DataFrame:
     """``documents`` without the lines that repeat earlier ones; other columns and all rows stay."""
     gone = repeated_lines(documents, key=key, text=text, percent=percent, min_words=min_words).groupBy("id").agg(F.collect_set("line").alias("lines"))
+    gone = stored(gone, "lines-to-drop")
     joined = documents.join(gone, documents[key].cast("long") == gone["id"], "left")
     left = F.filter(F.split(documents[text], "\n", -1), lambda line, i: ~F.array_contains(gone["lines"], i))
     mended = F.when(gone["lines"].isNull(), documents[text]).otherwise(F.array_join(left, "\n"))
