@@ -56,6 +56,8 @@ def parser() -> argparse.ArgumentParser:
             cmd.add_argument(a)
         if name == "ingest":
             cmd.add_argument("--partitioned", action="store_true", help="partition by province and city")
+        if name == "publish-app-dict":
+            cmd.add_argument("--current-path", help="published lookup that the dictionary updates")
         if name == "area-report":
             cmd.add_argument("--table", help="SQL table name (else spark.adlens.sql.table)")
     return p
@@ -68,6 +70,8 @@ def main(argv: list[str] | None = None) -> None:
     values = [getattr(opts, a) for a in names]
     if opts.command == "ingest":
         fn(spark, *values, partitioned=opts.partitioned)
+    elif opts.command == "publish-app-dict":
+        fn(spark, *values, current_path=opts.current_path)
     elif opts.command == "area-report":
         settings = jobs.sql_settings(spark, table=opts.table)
         if "table" not in settings:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.operators import geo, reports
-from adlens.plans import catalog, jobs
+from adlens.plans import catalog, cli, jobs
 from adlens.schema import METRICS
 from adlens.session import fresh_path
 from adlens.sinks import writers
@@ -118,3 +118,16 @@ def test_group_jobs_write_json(spark, odd):
     jobs.component_members_job(spark, f"{odd}/members.parquet", f"{odd}/member_links.parquet", members)
     assert spark.read.json(merged).count() == catalog.merge_identity_records(spark, odd).count()
     assert spark.read.json(members).count() == catalog.component_members(spark, odd).count()
+
+
+def test_command_line_passes_the_current_app_lookup(monkeypatch):
+    calls = []
+
+    def publish(*args, **options):
+        """Publish."""
+        calls.append((args, options))
+
+    monkeypatch.setattr(cli, "build_session", lambda **_: "session")
+    monkeypatch.setitem(cli.COMMANDS, "publish-app-dict", (publish, ["dict_path", "output_path"]))
+    cli.main(["publish-app-dict", "dict", "out", "--current-path", "now"])
+    assert calls == [(("session", "dict", "out"), {"current_path": "now"})]
