@@ -43,9 +43,9 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the texts and find each piece's place in a sequence; the texts stay where the stage before wrote them."""
+    """Tokenise the texts and place them, as token ids, in sequences."""
     ensure_checkpoint_dir(spark)
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), keep_ids=False)
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
 STAGES = [
