@@ -7,8 +7,8 @@ Small nodes are compared exhaustively on the full sets, in an order that stops a
 soon as their documents are connected; larger ones link to a pivot and branch on.
 Confirmed links are joined into components, so no pair needs to be listed twice.
 
-With the default trees a pair at the threshold is missed with a probability of
-about 1 in 100,000, and a more similar one less often.
+Down to a threshold of 80 percent, a pair right at it is missed with a probability of
+about 1 in 100,000, and a more similar one less often; lower thresholds miss more.
 
 Results for odd input: null and empty texts, and those without a word, have no
 shingles and are linked with nothing; fewer words than a shingle are one shingle;
@@ -29,7 +29,7 @@ from adlens.llm.span_hashes import mix, span_hashes
 from adlens.operators.graph import component_edges
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-TREES, DEPTH = 12, 3  # minwise tokens on the way to a first node: one tree uses DEPTH of them
+DEPTH = 3  # minwise tokens on the way to a first node: each tree has its own
 TOKENS = 48
 BRANCHINGS = 2  # how often a large node branches before what is left of it is compared block by block
 
@@ -58,9 +58,14 @@ def minwise_tokens(hashes: np.ndarray) -> np.ndarray:
     return (mix(best) >> np.uint64(32)).astype("uint32")
 
 
-def _nodes(tokens: np.ndarray) -> list[int]:
-    path = tokens[: TREES * DEPTH].reshape(TREES, DEPTH).astype("uint64")
-    node = np.arange(TREES, dtype="uint64")
+def trees_for(percent: int) -> int:
+    """How many trees a threshold needs; the lower it is, the less often a pair meets in one of them."""
+    return 12 if percent >= 85 else TOKENS // DEPTH
+
+
+def _nodes(tokens: np.ndarray, trees: int) -> list[int]:
+    path = tokens[: trees * DEPTH].reshape(trees, DEPTH).astype("uint64")
+    node = np.arange(trees, dtype="uint64")
     for level in range(DEPTH):
         node = mix(node * np.uint64(31) + path[:, level] + np.uint64(1))
     return node.view("int64").tolist()
@@ -106,6 +111,7 @@ def near_duplicates(
     integers. ``small_node`` bounds the documents that one task compares at once.
     """
     rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    trees = trees_for(percent)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -121,9 +127,9 @@ def near_duplicates(
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            nodes = [_nodes(np.frombuffer(t, dtype="uint32")) for t in batch["tokens"]]
+            nodes = [_nodes(np.frombuffer(t, dtype="uint32"), trees) for t in batch["tokens"]]
             yield pd.DataFrame({
-                "node": np.array(nodes, dtype="int64").reshape(-1), "id": np.repeat(batch["first"].to_numpy(), TREES),
+                "node": np.array(nodes, dtype="int64").reshape(-1), "id": np.repeat(batch["first"].to_numpy(), trees),
             })
 
     members = groups.mapInPandas(walk, "node long, id long")
