@@ -4,13 +4,15 @@ A line is the set of its words. Words are ordered by rarity, so two similar line
 must share one of their few rarest words (prefix filter), at places that leave
 room for the overlap they need (positional filter), and have about as many words
 (length filter); 64 parity bits of each line rule out most chance meetings. What passes is verified on the full sets, and the later line goes.
+Lines of the same words meet without the join, and very short ones can meet no others.
 
 Rarity comes from a table of counters of fixed size that words are hashed into;
 words that share a counter only sort less well, which costs time, never a match.
 
-Results for odd input: null texts stay null; lines with fewer than ``min_words``
-distinct words are always kept, and so are empty lines; repeated documents lose all
-lines but those of the first; equal keys are taken as one order of arrival.
+Results for odd input: null texts stay null; lines without a word are always kept, and
+with ``min_words`` also those with fewer distinct words; a line in a script without
+spaces is one word, so it goes if it repeats an earlier one exactly; repeated documents
+lose all lines but those of the first; equal keys are taken as one order of arrival.
 """
 
 from __future__ import annotations
@@ -79,7 +81,7 @@ def _word_counts(rows: DataFrame) -> np.ndarray:
     return np.concatenate([np.frombuffer(r["counts"], dtype="uint32") for r in found]) if found else np.zeros(COUNTERS, dtype="uint32")
 
 
-def repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "text", percent: int = 80, min_words: int = 5) -> DataFrame:
+def repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "text", percent: int = 80, min_words: int = 1) -> DataFrame:
     """``id, line``: lines whose words match those of an earlier line by ``percent`` of their union.
 
     Earlier means a smaller key, or a smaller line number in the same document.
@@ -157,11 +159,13 @@ def _parity(words: np.ndarray) -> int:
 
 
 def _prefix(size: int, percent: int) -> int:
-    """How many of the rarest words a line must show so that any similar line shares one of them."""
+    """How many of the rarest words a line must show so that any similar line of other words shares one of them."""
+    if 100 * size < percent * (size + 1):
+        return 0  # even one word more or less makes too great a difference
     return size - -(-size * percent // 100) + 1
 
 
-def drop_repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "text", percent: int = 80, min_words: int = 5) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "text", percent: int = 80, min_words: int = 1) -> DataFrame:
     """``documents`` without the lines that repeat earlier ones; other columns and all rows stay."""
     gone = repeated_lines(documents, key=key, text=text, percent=percent, min_words=min_words).groupBy("id").agg(F.collect_set("line").alias("lines"))
     gone = stored(gone, "lines-to-drop")

@@ -93,7 +93,7 @@ def test_repeated_lines_match_all_pairs(spark):
     for i, text in enumerate(texts):
         for n, line in enumerate((text or "").split("\n")):
             words = frozenset(line.split())
-            if len(words) >= 5:
+            if words:
                 if any(100 * len(words & w) >= 80 * len(words | w) for w in earlier):
                     expected.add((i, n))
                 earlier.append(words)
@@ -105,6 +105,12 @@ def test_repeated_lines_match_all_pairs(spark):
     assert drop_repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_short_lines_and_lines_without_spaces_go_if_they_repeat(spark):
+    texts = ["All rights reserved.\n版权所有，未经许可不得转载。\n\none two three four", "new\nall rights reserved.\n版权所有，未经许可不得转载。\n\none two three", "one two three four five\nnew"]
+    left = [r.text for r in drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert left == [texts[0], "new\n\none two three", ""]
+
+
 def test_encoding_equals_the_rank_based_encoder_and_decodes(spark, odd_texts):
     import base64
 
