@@ -2,8 +2,8 @@
 
 Numbers, dates, network addresses, e-mail names and secret tokens are found by
 pattern, validated, and permuted by a keyed Feistel network within their own
-format: an address stays an address, a card number that passes its check digit
-still passes, punctuation stays in place. Equal values get equal pseudonyms in all
+format: an address stays an address, a card or account number that passes its check
+digits still passes, punctuation stays in place. Equal values get equal pseudonyms in all
 documents, so records stay linked, and different values stay different.
 
 Results for odd input: null texts stay null and empty ones empty; texts without
@@ -24,12 +24,20 @@ FIRST_DAY, DAYS = "1900-01-01", (17, 4297)  # 17 * 4297 days: the years 1900 to
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 DATE = r"(?<![\d./-])(?:(?:19|20)\d\d([-/.])[01]\d\1[0-3]\d|[0-3]\d([-/.])[0-3]\d\2(?:19|20)\d\d)(?![\d/-]|\.\d)"
-PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)|(?<![\d(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])"
+PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)|(?<![\d(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])(?<!\d\.)\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}(?![\d-]|\.\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-CARD = r"(?<![\dA-Fa-f])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\dA-Fa-f])"
+CARD = r"(?<![\dA-Fa-f])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\dA-Fa-f])"
+# International bank account numbers: how long they are in each country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+ACCOUNT = rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(rf'(?:{c})\d\d(?:[ -]?[0-9A-Z]){{{n - 4}}}' for n, c in ACCOUNT_LENGTHS.items())})(?![0-9A-Za-z])"
 SECRET = r"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]*\d)[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])"
 # Most characters of a text are letters inside words: they fail the first test of each branch.
-PERSONAL = f"(?=[0-9+(])(?:{'|'.join([DATE, ADDRESS, PHONE, SOCIAL, CARD])})|(?<![A-Za-z0-9._%+-])(?:{EMAIL}|{SECRET})"
+PERSONAL = f"(?=[0-9+(])(?:{'|'.join([DATE, ADDRESS, PHONE, SOCIAL, CARD])})|(?<![A-Za-z0-9._%+-])(?:{EMAIL}|{ACCOUNT}|{SECRET})"
 
 
 def _let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -115,6 +123,29 @@ def _card(value: Column, secret: str) -> Column:
     return F.when(_check_sum(digits) % 10 == 0, _put_back(value, DIGITS, new)).otherwise(value)
 
 
+def _remainder(account: Column) -> Column:
+    """An account number's digits and letters (10 to 35) as one number, modulo 97."""
+
+    def add(total: Column, c: Column) -> Column:
+        value = F.instr(F.lit(DIGITS + LETTERS), c) - 1
+        return F.pmod(total * F.when(value > 9, 100).otherwise(10) + value, F.lit(97))
+
+    return F.aggregate(F.split(account, ""), F.lit(0), add)
+
+
+def _account(value: Column, secret: str) -> Column:
+    """All but the country, with new check digits."""
+    signs = _only(F.lower(value), DIGITS + LETTERS)
+    country, rest = F.substr(signs, F.lit(1), F.lit(2)), F.substr(value, F.lit(5))
+
+    def checked(new: Column) -> Column:
+        check = 98 - _remainder(F.concat(_only(F.lower(new), DIGITS + LETTERS), country, F.lit("00")))
+        return F.concat(F.substr(value, F.lit(1), F.lit(2)), F.lpad(check.cast("string"), 2, "0"), new)
+
+    new = _let(_let(_permuted(rest, LETTERS, secret), lambda n: _permuted(n, DIGITS, secret)), checked)
+    return F.when(_remainder(F.concat(F.substr(signs, F.lit(5)), F.substr(signs, F.lit(1), F.lit(4)))) == 1, new).otherwise(value)
+
+
 def _date(value: Column, secret: str) -> Column:
     digits = _only(value, DIGITS)
     formats = [(value.rlike(r"^\d{4}"), "yyyyMMdd"), (~value.rlike(r"^\d{4}"), "ddMMyyyy"), (~value.rlike(r"^\d{4}"), "MMddyyyy")]
@@ -148,6 +179,7 @@ def pseudonym(value: Column, secret: str) -> Column:
         .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, secret))
         .when(value.rlike(f"^(?:{PHONE}|{SOCIAL})$"), _phone(value, secret))
         .when(value.rlike(f"^(?:{CARD})$"), _card(value, secret))
+        .when(value.rlike(f"^(?:{ACCOUNT})$"), _account(value, secret))
         .otherwise(_permuted(value, DIGITS + "abcdef", secret))
     )
 

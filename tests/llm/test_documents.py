@@ -167,6 +167,20 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert "34" not in new[4] and new[4].endswith("@mail7.example.com") and new[6:9] == texts[6:9] and new[9] != texts[9]
 
 
+def test_pseudonyms_cover_more_layouts_of_phones_cards_and_accounts(spark):
+    # All personal data here is made up.
+    found = ["555.123.4567", "555 123 4567", "3782 822463 10005", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "BE68 5390 0754 7034"]
+    others = ["3782 822463 10006", "DE88 3704 0044 0532 0130 00", "1.555.123.4567", "5555 123 4567"]
+    new = [r.text for r in pseudonymise(documents(spark, [f"see {t} BIC" for t in found + others]), "key").orderBy("doc_id").collect()]
+    shape = lambda t: "".join("9" if c.isdigit() else "A" if c.isupper() else c for c in t)
+    for old, text in zip(found, new):
+        assert old not in text and shape(text) == shape(f"see {old} BIC")
+    assert new[len(found) :] == [f"see {t} BIC" for t in others]
+    for text in new[3:6]:
+        account = text[4:-4].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
 def test_pseudonyms_are_distinct(spark):
     values = spark.range(3000).select(F.concat(F.lit("10.0."), F.floor(F.col("id") / 250).cast("string"), F.lit("."), (F.col("id") % 250).cast("string")).alias("text"))
     assert pseudonymise(values, "key").distinct().count() == 3000
