@@ -13,9 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.byte_bpe import round_trip
-from adlens.llm.conversation_trie import conversation_trie
 from adlens.llm.line_dedup import drop_repeated_lines
-from adlens.llm.merkle_manifest import FIELDS, folded, leaf_digest, manifest, proof_digest
 from adlens.llm.multi_index import approximate_neighbours
 from adlens.llm.near_dedup import near_duplicates
 from adlens.llm.packing import pack_documents
@@ -109,19 +107,3 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece counts of each document, and digests of its ids and of what they decode to."""
     return piece_round_trip(_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
-
-
-def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A Merkle proof for each document, tried on a copy of the table in which half of the texts lost their line breaks."""
-    documents = _table(spark, data_dir, "documents")
-    shortened = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
-    found = manifest(documents, leaf_digest(*(shortened if f == "text" else f for f in FIELDS)))
-    top = folded(F.col("presented"), F.col("levels")).alias("folded_root")
-    proofs = found.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("levels")).alias("proof_sha256"), top)
-    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
-
-
-def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shared openings of all conversations, each rebuilt on the first turns of the first one in its hundred."""
-    head = F.crc32(F.col("conv_id").cast("string")) % 6
-    return conversation_trie(_table(spark, data_dir, "conversations"), F.col("conv_id") - F.col("conv_id") % 100, head.cast("int"))
