@@ -7,7 +7,10 @@ answers; the published dictionary is then upserted into a new location.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.tags import district_names
@@ -43,7 +46,7 @@ def extract_districts(
     the last ')'. ``business`` is ``result.business`` when non-empty, else the
     first item of ``result.<fallback_list>``'s ``<fallback_field>`` (by default
     the first point of interest's ``tag``) when non-empty, else NULL.
-    Malformed answers give NULL.
+    Malformed answers give NULL; a key that an object names twice is no fault.
     """
     b = F.col(body)
     json_text = F.regexp_extract(
@@ -60,7 +63,20 @@ def extract_districts(
         return F.when(name != "", name)
 
     business, fallback = name_at("business"), name_at(f"{fallback_list}[0].{fallback_field}")
-    return responses.select("lat", "long", F.coalesce(business, fallback).alias("business"))
+    with _repeated_keys_allowed(responses.sparkSession):
+        return responses.select("lat", "long", F.coalesce(business, fallback).alias("business"))
+
+
+@contextmanager
+def _repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Accept JSON objects that name a key twice in the plans made meanwhile; Spark takes such texts as malformed."""
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def build_district_dict(log: DataFrame, responses: DataFrame, current: DataFrame) -> DataFrame:

@@ -37,6 +37,28 @@ def identity_components(log: DataFrame) -> DataFrame:
     return connected_components(identity_edges(log), out_id="user_id")
 
 
+def update_identity_groups(stored: DataFrame, log: DataFrame) -> DataFrame:
+    """Fold the links of a new log batch into stored groups: ``user_id, component, previous``.
+
+    ``stored`` has the columns of :func:`identity_components`. Each end of a new
+    link is replaced by the label of its stored group, so components are sought
+    over the new links alone, however many ids the stored groups hold. Labels
+    are the smallest ids of their groups, hence so are those of merged groups.
+    ``previous`` is the stored label, NULL for an id that is new.
+    """
+    known = stored.select("user_id", F.col("component").alias("previous"))
+    links = identity_edges(log)
+    for end in ("src", "dst"):
+        group = known.select(F.col("user_id").alias(end), F.col("previous").alias(f"{end}_group"))
+        links = links.join(group, end, "left")
+    label = lambda end: F.coalesce(f"{end}_group", end).alias(end)
+    merged = connected_components(links.select(label("src"), label("dst")), out_id="member", out_component="now")
+    kept = known.join(merged.withColumnRenamed("member", "previous"), "previous", "left")
+    kept = kept.select("user_id", F.coalesce("now", "previous").alias("component"), "previous")
+    new = merged.join(known, merged["member"] == known["user_id"], "left_anti")
+    return kept.unionByName(new.select(F.col("member").alias("user_id"), F.col("now").alias("component"), F.lit(None).cast("string").alias("previous")))
+
+
 def identity_component_sizes(log: DataFrame) -> DataFrame:
     """Per group: distinct ids and log rows whose primary id belongs to it.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import user_ids
-from adlens.operators import geo, identity, lookup, reports, tagging
+from adlens.operators import attribution, audiences, geo, identity, lookup, reach, reports, tagging
 from adlens.operators.graph import component_members as _component_members
 from adlens.operators.graph import connected_components as _connected_components
 from adlens.plans import jobs
@@ -26,6 +26,7 @@ from adlens.session import ensure_checkpoint_dir, fresh_path
 from adlens.sinks import writers
 from adlens.sources import dictionaries
 from adlens.sources import log as logsrc
+from adlens.streaming import attribution as attribution_stream
 from adlens.streaming import reports as streams
 
 # The day label used when a profile query is run without one.
@@ -39,6 +40,9 @@ DEFAULT_CUSTOM_RULES = [
     ("NIGHT_OWL", "substr(requestdate, 12, 2) IN ('00', '01', '02', '03', '04')"),
 ]
 
+# The audience exported when no rule is given: Android devices on Wi-Fi, without those also seen with iOS.
+DEFAULT_AUDIENCE = {"all_of": ["D000100001", "D000300001"], "none_of": ["D000100002"]}
+
 # The condition counted when none is given: effective clicks.
 DEFAULT_CONDITION = "requestmode = 3 AND iseffective = 1"
 
@@ -133,13 +137,29 @@ def district_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.district_report(ad_log(spark, data_dir), district_dict(spark, data_dir))
 
 
-def area_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the area report job into a new SQL table and read the table back."""
+def _report_table(spark: SparkSession) -> dict:
+    """Settings of the SQL table that reports go to: the configured one, or a new one."""
     configured = spark.conf.get("spark.adlens.sql.table", None)
     settings = jobs.sql_settings(spark, table=configured or "area_report_" + uuid.uuid4().hex[:12])
     if not settings.get("url") and not settings.get("path"):
         settings["path"] = fresh_path(spark, "area_report_table")
-    table = jobs.area_report_job(spark, table_path(data_dir, "ad_log"), settings)
+    return settings
+
+
+def area_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the area report job into a new SQL table and read the table back."""
+    settings = _report_table(spark)
+    return _read_report_table(spark, settings, jobs.area_report_job(spark, table_path(data_dir, "ad_log"), settings))
+
+
+def append_area_report(spark: SparkSession, data_dir: str, mode: str = "append") -> DataFrame:
+    """Add the area report of a new log batch to the SQL table with an earlier batch's report, or replace it."""
+    settings = _report_table(spark)
+    jobs.area_report_job(spark, table_path(data_dir, "ad_log_text"), settings, "overwrite", raw=True)
+    return _read_report_table(spark, settings, jobs.area_report_job(spark, table_path(data_dir, "ad_log"), settings, mode))
+
+
+def _read_report_table(spark: SparkSession, settings: dict, table: str) -> DataFrame:
     if settings.get("url"):
         props = {k: v for k, v in settings.items() if k in ("user", "password", "driver")}
         return spark.read.jdbc(settings["url"], table, properties=props)
@@ -378,6 +398,28 @@ def approx_reach_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagging.approx_reach_by_tag(*_profile_inputs(spark, data_dir))
 
 
+def lookalike_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score everyone who has not clicked an ad by how much their profile resembles that of those who have."""
+    return audiences.lookalike_audience(*_profile_inputs(spark, data_dir))
+
+
+def export_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All device ids of the users whose profile matches a tag rule, for ad delivery."""
+    return audiences.export_audience(*_profile_inputs(spark, data_dir), **DEFAULT_AUDIENCE)
+
+
+def rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store daily reach summaries, and report from them each area's reach per day and in the week up to it."""
+    out = fresh_path(spark, "reach_summaries")
+    jobs.reach_summaries_job(spark, table_path(data_dir, "ad_log"), out)
+    return reach.rolling_reach(spark.read.parquet(out))
+
+
+def click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit each ad click to the latest impression before it in the same session."""
+    return attribution.click_attribution(ad_log(spark, data_dir))
+
+
 # Graphs and identities ----------------------------------------------------------
 
 
@@ -413,6 +455,14 @@ def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_components(ad_log(spark, data_dir))
 
 
+def update_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the device groups of the log, fold a batch of raw lines into them and read the new groups."""
+    stored, out = fresh_path(spark, "identity_groups"), fresh_path(spark, "identity_groups")
+    jobs.identity_groups_job(spark, table_path(data_dir, "ad_log"), stored)
+    jobs.update_identity_groups_job(spark, table_path(data_dir, "ad_log_text"), stored, out)
+    return spark.read.schema("user_id string, component string, previous string").parquet(out)
+
+
 def identity_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_component_sizes(ad_log(spark, data_dir))
 
@@ -500,6 +550,13 @@ def stream_app_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_latest(spark, out, ["appname"], METRICS)
 
 
+def stream_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit ad clicks while log rows arrive, correcting credits when an impression arrives late."""
+    out, ckpt = _stream_dirs(spark, "stream_click_attribution")
+    _finish(attribution_stream.run_click_attribution(spark, _stream_path(data_dir, "ad_log"), out, ckpt))
+    return attribution_stream.read_click_attribution(spark, out)
+
+
 def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "stream_user_profiles")
     _, apps, stop, districts = _profile_inputs(spark, data_dir)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import geo, identity, lookup, reports, tagging
+from adlens.operators import geo, identity, lookup, reach, reports, tagging
 from adlens.operators.graph import component_members
 from adlens.schema import APP_LOOKUP_SCHEMA, DISTRICT_LOOKUP_SCHEMA
 from adlens.sinks import writers
@@ -63,13 +63,14 @@ def ingest_job(
 
 
 def area_report_job(
-    spark: SparkSession, input_path: str, settings: dict | None = None, mode: str = "errorifexists"
+    spark: SparkSession, input_path: str, settings: dict | None = None, mode: str = "errorifexists", raw: bool = False
 ) -> str:
     """Independent area report into the configured SQL table.
 
-    ``mode`` says what happens if the table exists: fail, ``append`` or ``overwrite``.
+    ``mode`` says what happens if the table exists: fail, ``append`` (areas of both
+    reports then have a row each) or ``overwrite``. ``raw`` input is raw log lines.
     """
-    log = logsrc.read_log_parquet(spark, input_path)
+    log = logsrc.ingest_raw_log(read_line_table(spark, input_path)) if raw else logsrc.read_log_parquet(spark, input_path)
     report = reports.area_report(log)
     return writers.write_sql_table(report, settings or sql_settings(spark), mode)
 
@@ -214,6 +215,23 @@ def unified_profiles_job(
     writers.export_profiles(identity.unified_profiles(log, apps, stop), output_path)
 
 
+def identity_groups_job(spark: SparkSession, log_path: str, output_path: str) -> None:
+    """Store the groups of linked device ids of a first log batch."""
+    writers.write_parquet(identity.identity_components(logsrc.read_log_parquet(spark, log_path)), output_path)
+
+
+def update_identity_groups_job(spark: SparkSession, lines_path: str, stored_path: str, output_path: str) -> None:
+    """Fold a batch of raw lines into stored groups, written to a new location; the stored ones stay as they are."""
+    batch = logsrc.ingest_raw_log(read_line_table(spark, lines_path))
+    stored = spark.read.schema("user_id string, component string").parquet(stored_path)
+    writers.write_parquet(identity.update_identity_groups(stored, batch), output_path)
+
+
+def reach_summaries_job(spark: SparkSession, log_path: str, output_path: str) -> None:
+    """Store a summary of the distinct devices of each area and day."""
+    writers.write_parquet(reach.daily_reach_summaries(logsrc.read_log_parquet(spark, log_path)), output_path)
+
+
 def merge_identity_records_job(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Merged identity records, one JSON record per group of connected names."""
     lines = read_line_table(spark, input_path)

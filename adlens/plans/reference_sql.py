@@ -499,6 +499,44 @@ SELECT {_cleaned_columns()},
   {REQUEST_TIME.replace("requestdate", "callbackdate")} AS callback_time
 FROM ad_log"""
 
+LOOKALIKE_AUDIENCE = f"""
+WITH profiles AS ({USER_PROFILES}),
+seed AS (SELECT DISTINCT user_id FROM {_KEYED} WHERE requestmode = 3 AND iseffective = 1),
+wanted AS (SELECT tag, CAST(sum(weight) AS DOUBLE) AS w FROM profiles WHERE user_id IN (FROM seed) GROUP BY tag)
+SELECT p.user_id,
+  coalesce(sum(p.weight * w.w) / nullif(sqrt(sum(p.weight::DOUBLE ** 2)) * (SELECT sqrt(sum(w ** 2)) FROM wanted), 0), 0) AS score
+FROM profiles p LEFT JOIN wanted w USING (tag)
+WHERE p.user_id NOT IN (FROM seed)
+GROUP BY p.user_id"""
+
+EXPORT_AUDIENCE = f"""
+WITH held AS (SELECT user_id, tag FROM ({USER_PROFILES}) WHERE weight > 0)
+SELECT DISTINCT user_id, unnest(ids) AS device_id FROM {_KEYED}
+WHERE user_id IN (SELECT user_id FROM held WHERE tag = 'D000100001')
+  AND user_id IN (SELECT user_id FROM held WHERE tag = 'D000300001')
+  AND user_id NOT IN (SELECT user_id FROM held WHERE tag = 'D000100002')"""
+
+CLICK_ATTRIBUTION = f"""
+WITH events AS (
+  SELECT row_number() OVER () AS n, sessionid, requestmode, adcreativeid, {REQUEST_TIME} AS t
+  FROM ad_log WHERE iseffective = 1),
+credits AS (
+  SELECT c.sessionid, c.t AS clicked_at, max(i.t) AS shown_at
+  FROM events c LEFT JOIN events i ON i.sessionid = c.sessionid AND i.requestmode = 2 AND i.t <= c.t
+  WHERE c.requestmode = 3 GROUP BY c.n, c.sessionid, c.t),
+shown AS (SELECT sessionid, t, min(adcreativeid) AS adcreativeid FROM events WHERE requestmode = 2 GROUP BY ALL)
+SELECT c.sessionid, clicked_at, shown_at, adcreativeid
+FROM credits c LEFT JOIN shown s ON s.sessionid = c.sessionid AND s.t = c.shown_at"""
+
+APPEND_AREA_REPORT = f"{_report(AREA_KEYS, 'ALL', f'({INGEST_RAW_LOG})')} UNION ALL {AREA_REPORT}"
+
+_LATER_EDGES = IDENTITY_EDGES.replace("FROM ad_log", f"FROM ({INGEST_RAW_LOG})")
+_BOTH_EDGES = f"SELECT src AS a, dst AS b FROM ({IDENTITY_EDGES} UNION {_LATER_EDGES})"
+UPDATE_IDENTITY_GROUPS = f"""
+SELECT now.id AS user_id, now.comp AS component, earlier.component AS previous
+FROM ({_components(_BOTH_EDGES, f"SELECT b AS x FROM ({_BOTH_EDGES})")}) now
+LEFT JOIN ({IDENTITY_COMPONENTS}) earlier ON now.id = earlier.user_id"""
+
 # Query name to reference SQL. The sketch-based reach estimates (by area and by
 # app) have no exact statement and no entry; reach by tag is counted exactly.
 REFERENCE_SQL = {
@@ -571,4 +609,10 @@ REFERENCE_SQL = {
     "split_log_strict": SPLIT_LOG_STRICT,
     "clean_log": CLEAN_LOG,
     "ingest_partitioned": INGEST_RAW_LOG,
+    "lookalike_audience": LOOKALIKE_AUDIENCE,
+    "export_audience": EXPORT_AUDIENCE,
+    "click_attribution": CLICK_ATTRIBUTION,
+    "stream_click_attribution": CLICK_ATTRIBUTION,
+    "append_area_report": APPEND_AREA_REPORT,
+    "update_identity_groups": UPDATE_IDENTITY_GROUPS,
 }

@@ -15,6 +15,8 @@ also drop rows whose time does not parse, which must form their own group.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -70,9 +72,12 @@ def start_updates(
     available_now: bool = True,
     name: str | None = None,
     interval: str | None = None,
+    write_batch: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Run a streaming aggregation, writing each batch's changed keys under ``output_path``.
 
+    ``write_batch`` may do something else with them; it must bear a repeated batch.
+
     By default the query processes what is available and stops; with
     ``interval`` (such as ``"1 minute"``) it keeps running, one micro-batch per
     interval. Unless the application configuration names a state store, state
@@ -84,7 +89,7 @@ def start_updates(
     writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(output_path))
+        .foreachBatch(write_batch or _batch_writer(output_path))
     )
     if name:
         writer = writer.queryName(name)

@@ -142,6 +142,16 @@ def test_district_extraction_falls_back_to_first_poi(spark):
     assert got == {b[0]: b[2] for b in bodies}
 
 
+def test_answers_that_name_a_key_twice_keep_their_district(spark):
+    body = 'renderReverse&&renderReverse({"result":{"business":"a,b","x":1,"x":2}})'
+    responses = spark.createDataFrame([("39.92324", "116.3906", body)], "lat string, long string, body string")
+    assert geo.extract_districts(responses).first().business == "a,b"
+    current = spark.createDataFrame([], "geohash string, business string")
+    log = make_log(spark, [dict(lat="39.92324", long="116.3906")])
+    assert [r.business for r in geo.build_district_dict(log, responses, current).collect()] == ["a,b"]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_district_dict_upsert_keeps_other_cells(spark):
     log = make_log(spark, [dict(lat="39.92324", long="116.3906")])
     prefix = "renderReverse&&renderReverse("
