@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from adlens.functions.common import normalize_keys, text
 from adlens.functions.ids import primary_user_id
-from adlens.functions.metrics import metric_aggregates, metric_predicates, row_contributions
+from adlens.functions.metrics import metric_aggregates, metric_predicates, row_contributions, sum_metrics
 from adlens.schema import METRICS, MONEY_METRICS
 from adlens.sources.log import parse_request_time
 
@@ -56,6 +57,51 @@ def hourly_report(log: DataFrame, mode: str = "independent") -> DataFrame:
     return keyed.groupBy("day", "hour").agg(*metric_aggregates(mode))
 
 
+def area_subtotals(log: DataFrame) -> DataFrame:
+    """The nine metrics and distinct devices per city, per province and in total.
+
+    ``level`` tells subtotals from the group of rows without a name. The log is
+    reduced to one row per city and device first, and only those rows are
+    counted at all three levels.
+    """
+    per_device = log.groupBy(*normalize_keys(log, AREA_KEYS), primary_user_id().alias("device_id")).agg(*metric_aggregates())
+    totals = per_device.rollup(*AREA_KEYS).agg(F.grouping_id().alias("_merged"), *sum_metrics(), F.count_distinct("device_id").alias("devices"))
+    level = F.get(F.array(F.lit("city"), F.lit("province"), F.lit(None), F.lit("total")), F.col("_merged").cast("int"))
+    return totals.select(level.alias("level"), *AREA_KEYS, *METRICS, "devices")
+
+
+def win_price_quantiles(log: DataFrame, shares: tuple[float, ...] = (0.1, 0.5, 0.9), accuracy: int = 10_000) -> DataFrame:
+    """What won auctions cost per channel: for each share, a price below which about so many of them lie.
+
+    Tasks summarise their prices and the summaries are merged, so a busy channel
+    is never sorted as a whole. A price's rank is off by one part in ``accuracy``
+    at most.
+    """
+    won = log.where("iseffective = 1 AND isbilling = 1 AND iswin = 1 AND NOT isnan(winprice) AND winprice IS NOT NULL")
+    prices = won.groupBy("adplatformproviderid").agg(F.count("*").alias("wins"), F.percentile_approx("winprice", list(shares), accuracy).alias("prices"))
+    return prices.select("adplatformproviderid", "wins", *(F.get("prices", F.lit(i)).alias(f"p{share * 100:g}") for i, share in enumerate(shares)))
+
+
+def advertiser_bills(*batches: DataFrame) -> DataFrame:
+    """Won deliveries, spend and cost per advertiser and day, each delivery billed once.
+
+    Rows alike in every column are one delivery that was sent twice, in one
+    batch or in several. Only won rows are compared.
+    """
+    won = reduce(DataFrame.unionByName, batches).where("iseffective = 1 AND isbilling = 1 AND iswin = 1")
+    deliveries = won.select(*(F.coalesce(f.name, F.lit("" if f.dataType == StringType() else 0).cast(f.dataType)).alias(f.name) for f in won.schema)).distinct()
+    day = F.to_date(parse_request_time("requestdate")).alias("day")
+    money = [(F.sum(F.col(c) / 1000.0)).alias(name) for c, name in (("winprice", "spend"), ("adpayment", "cost"))]
+    return deliveries.groupBy("advertisersid", day).agg(F.count("*").alias("wins"), *money)
+
+
+def device_retention(log: DataFrame) -> DataFrame:
+    """How many of the devices first seen on ``first_day`` were seen on each later ``day``."""
+    seen = log.select(primary_user_id().alias("device_id"), F.to_date(parse_request_time("requestdate")).alias("day")).dropna().distinct()
+    started = seen.withColumn("first_day", F.min("day").over(Window.partitionBy("device_id")))
+    return started.groupBy("first_day", "day").agg(F.count("*").alias("devices"))
+
+
 def session_funnel(log: DataFrame) -> DataFrame:
     """Sessions requested, then shown, then clicked, per province and city of the request.
 

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import user_ids
-from adlens.operators import attribution, audiences, geo, identity, lookup, reach, reports, tagging
+from adlens.operators import attribution, audiences, geo, identity, lookup, nearest, reach, reports, tagging
 from adlens.operators.graph import component_members as _component_members
 from adlens.operators.graph import connected_components as _connected_components
 from adlens.plans import jobs
-from adlens.schema import APP_LOOKUP_SCHEMA, DISTRICT_LOOKUP_SCHEMA, METRICS
+from adlens.schema import APP_LOOKUP_SCHEMA, DISTRICT_LOOKUP_SCHEMA, LOG_SCHEMA, METRICS
 from adlens.session import ensure_checkpoint_dir, fresh_path
 from adlens.sinks import writers
 from adlens.sources import dictionaries
@@ -497,6 +497,45 @@ def dimension_report_exclusive(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumns({c: F.col(c).cast("int") for c in reports.DEFAULT_DIMENSIONS[:3]})
 
 
+def csv_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn raw log lines into CSV and read the typed log from there."""
+    out = fresh_path(spark, "log_csv")
+    writers.write_csv(ingest_raw_log(spark, data_dir), out)
+    return logsrc.read_log_csv(spark, out, **writers.CSV_OPTIONS)
+
+
+def json_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the log as JSON lines and read the typed log from there."""
+    out = fresh_path(spark, "log_json")
+    writers.write_json(ad_log(spark, data_dir), out)
+    return logsrc.read_log_json(spark, out, LOG_SCHEMA)
+
+
+def area_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine metrics and distinct devices per city, per province and in total."""
+    return reports.area_subtotals(ad_log(spark, data_dir))
+
+
+def win_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What won auctions cost per channel at the low end, in the middle and at the high end."""
+    return reports.win_price_quantiles(ad_log(spark, data_dir))
+
+
+def bill_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each advertiser owes per day, over the typed log and a batch of raw lines."""
+    return reports.advertiser_bills(ad_log(spark, data_dir), ingest_raw_log(spark, data_dir))
+
+
+def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the devices first seen on a day come back on each later day."""
+    return reports.device_retention(ad_log(spark, data_dir))
+
+
+def nearest_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest known business district of every place in the log."""
+    return nearest.nearest_district(ad_log(spark, data_dir), district_dict(spark, data_dir))
+
+
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions from request through impression to click, per area of the request."""
     return reports.session_funnel(ad_log(spark, data_dir))

@@ -537,6 +537,46 @@ SELECT now.id AS user_id, now.comp AS component, earlier.component AS previous
 FROM ({_components(_BOTH_EDGES, f"SELECT b AS x FROM ({_BOTH_EDGES})")}) now
 LEFT JOIN ({IDENTITY_COMPONENTS}) earlier ON now.id = earlier.user_id"""
 
+_LOG_COLUMNS = ", ".join(name for name, _ in LOG_COLUMNS)
+_DEVICES = f"CAST(count(DISTINCT {USER_IDS}[1]) AS BIGINT) AS devices"
+AREA_SUBTOTALS = f"""
+SELECT 'city' AS level, {AREA_KEYS}, {IND}, {_DEVICES} FROM ad_log GROUP BY ALL
+UNION ALL SELECT 'province', coalesce(provincename, '') AS p, NULL, {IND}, {_DEVICES} FROM ad_log GROUP BY ALL
+UNION ALL SELECT 'total', NULL, NULL, {IND}, {_DEVICES} FROM ad_log"""
+
+_FILLED = ", ".join(f"coalesce({name}, {chr(39) * 2 if kind.simpleString() == 'string' else 0}) AS {name}" for name, kind in LOG_COLUMNS)
+BILL_ADVERTISERS = f"""
+SELECT advertisersid, CAST({REQUEST_TIME} AS DATE) AS day, count(*) AS wins,
+  sum(winprice / 1000.0::DOUBLE) AS spend, sum(adpayment / 1000.0::DOUBLE) AS cost
+FROM (SELECT {_FILLED} FROM ad_log UNION SELECT {_FILLED} FROM ({INGEST_RAW_LOG}))
+WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1
+GROUP BY ALL"""
+
+DEVICE_RETENTION = f"""
+WITH seen AS (SELECT DISTINCT user_id, CAST({REQUEST_TIME} AS DATE) AS day FROM {_KEYED} WHERE {REQUEST_TIME} IS NOT NULL)
+SELECT first_day, day, count(*) AS devices
+FROM seen JOIN (SELECT user_id, min(day) AS first_day FROM seen GROUP BY user_id) USING (user_id)
+GROUP BY ALL"""
+
+
+def _middle(first: int, span: int) -> str:
+    """The middle of a geohash cell: every other of its 40 bits, from the first or second one on."""
+    digit = lambda i: f"(strpos('{GEOHASH_ALPHABET}', geohash[{i // 5 + 1}]) - 1)"
+    bits = " + ".join(f"(({digit(i)} >> {4 - i % 5}) & 1) * {2 ** (19 - i // 2)}" for i in range(first, 40, 2))
+    return f"({bits} + 0.5::DOUBLE) * {span} / 1048576 - {span / 2}::DOUBLE"
+
+
+NEAREST_DISTRICT = f"""
+WITH known AS (
+  SELECT geohash, business, {_middle(1, 180)} AS la, {_middle(0, 360)} AS lo FROM district_dict
+  WHERE regexp_full_match(geohash, '[{GEOHASH_ALPHABET}]{{8}}') AND regexp_matches(business, '[^,]')),
+met AS (
+  SELECT lat, long, geohash, business, 2 * 6371 * asin(sqrt(sin(radians({_LAT} - la) / 2) ** 2
+    + cos(radians({_LAT})) * cos(radians(la)) * sin(radians({_LONG} - lo) / 2) ** 2)) AS distance_km
+  FROM ({DISTINCT_COORDINATES}), known),
+near AS (SELECT * FROM met QUALIFY distance_km <= min(distance_km) OVER (PARTITION BY lat, long) + 1e-6)
+SELECT * FROM near QUALIFY row_number() OVER (PARTITION BY lat, long ORDER BY geohash) = 1"""
+
 # Query name to reference SQL. The sketch-based reach estimates (by area and by
 # app) have no exact statement and no entry; reach by tag is counted exactly.
 REFERENCE_SQL = {
@@ -615,4 +655,10 @@ REFERENCE_SQL = {
     "stream_click_attribution": CLICK_ATTRIBUTION,
     "append_area_report": APPEND_AREA_REPORT,
     "update_identity_groups": UPDATE_IDENTITY_GROUPS,
+    "csv_log": INGEST_RAW_LOG,
+    "json_log": f"SELECT {_LOG_COLUMNS} FROM ad_log",
+    "area_subtotals": AREA_SUBTOTALS,
+    "bill_advertisers": BILL_ADVERTISERS,
+    "device_retention": DEVICE_RETENTION,
+    "nearest_district": NEAREST_DISTRICT,
 }

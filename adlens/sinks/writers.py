@@ -45,6 +45,15 @@ def write_json(df: DataFrame, path: str, single_file: bool = False, mode: str =
     out.write.mode(mode).json(path)
 
 
+# CSV from which strings come back as they were: quotes doubled, white space kept, and NULL told from ''.
+CSV_OPTIONS = {"escape": '"', "nullValue": TEXT_NULL, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """CSV without a header; lines can't hold line breaks."""
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+
+
 # Signs that would end a line or a field, and how report text spells them; the
 # backslash comes first, so that every other spelling stays its own.
 TEXT_ESCAPES = {"\\": "\\e", "\n": "\\n", "\r": "\\r", ",": "\\c"}

@@ -121,13 +121,14 @@ def clean_log(log: DataFrame) -> DataFrame:
     )
 
 
-def read_log_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_log_csv(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
     """Read comma-separated logs as CSV with the declared schema.
 
     Unlike :func:`split_log` this honours quotes, yields NULL for empty fields
-    and keeps short rows (their missing columns are NULL).
+    and keeps short rows (their missing columns are NULL). ``options`` are those
+    of Spark's reader, such as ``writers.CSV_OPTIONS`` for logs written there.
     """
-    return spark.read.schema(LOG_SCHEMA).option("mode", "PERMISSIVE").csv(path)
+    return spark.read.schema(LOG_SCHEMA).options(mode="PERMISSIVE", **options).csv(path)
 
 
 def read_log_parquet(

@@ -33,7 +33,8 @@ def _norm(v, as_map: bool = True, digits: int = 9):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        r = float(f"{v:.{digits}g}")
+        # Sums of prices often end in a 5 just where they are rounded; the shift keeps both sides on one side of it.
+        r = float(f"{v * (1 + 1e-12):.{digits}g}")
         return 0.0 if abs(r) < 1e-9 else r
     if isinstance(v, dict):
         if as_map:
