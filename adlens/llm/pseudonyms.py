@@ -146,13 +146,31 @@ def _account(value: Column, secret: str) -> Column:
     return F.when(_remainder(F.concat(F.substr(signs, F.lit(5)), F.substr(signs, F.lit(1), F.lit(4)))) == 1, new).otherwise(value)
 
 
+def _date_of(number: Column) -> Column:
+    return F.date_add(F.lit(FIRST_DAY).cast("date"), number.cast("int"))
+
+
+def _feistel_day(number: Column, early: Column, secret: str) -> Column:
+    """Permute the days up to the 12th of a month among themselves, and the others likewise.
+
+    A date then reads as day and month, as month and day, or as both, just as it did, so
+    dates of different layouts can't meet. The permutation of all days is repeated until it
+    comes back to the right ones, which takes two or three steps and never nearly as many as allowed.
+    """
+
+    def again(number: Column, _: Column) -> Column:
+        return F.when((F.dayofmonth(_date_of(number)) <= 12) == early, number).otherwise(_feistel_number(number, *DAYS, secret))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(100)), _feistel_number(number, *DAYS, secret), again)
+
+
 def _date(value: Column, secret: str) -> Column:
     digits = _only(value, DIGITS)
     formats = [(value.rlike(r"^\d{4}"), "yyyyMMdd"), (~value.rlike(r"^\d{4}"), "ddMMyyyy"), (~value.rlike(r"^\d{4}"), "MMddyyyy")]
     options = []
     for fits, layout in formats:
         day = F.when(fits, F.try_to_date(digits, layout))
-        new = F.date_add(F.lit(FIRST_DAY).cast("date"), _feistel_number(F.datediff(day, F.lit(FIRST_DAY).cast("date")).cast("long"), *DAYS, secret).cast("int"))
+        new = _date_of(_feistel_day(F.datediff(day, F.lit(FIRST_DAY).cast("date")).cast("long"), F.dayofmonth(day) <= 12, secret))
         options.append(F.when(day.isNotNull(), _put_back(value, DIGITS, F.date_format(new, layout))))
     return F.coalesce(*options, value)
 

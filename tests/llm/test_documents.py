@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from datetime import date, timedelta
 from hashlib import sha256
 
 import numpy as np
@@ -181,6 +182,14 @@ def test_pseudonyms_cover_more_layouts_of_phones_cards_and_accounts(spark):
         assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def test_dates_of_mixed_layouts_stay_distinct(spark):
+    days = [date(2023, 1, 1) + timedelta(days=i) for i in range(1461)]
+    texts = sorted({d.strftime(layout) for d in days for layout in ("%d/%m/%Y", "%m/%d/%Y", "%Y-%m-%d")})
+    new = [r.text for r in pseudonymise(documents(spark, texts), "key").collect()]
+    assert len(set(new)) == len(texts)
+    assert sum(a == b for a, b in zip(texts, new)) < 5  # a permutation may leave a few where they are
+
+
 def test_pseudonyms_are_distinct(spark):
     values = spark.range(3000).select(F.concat(F.lit("10.0."), F.floor(F.col("id") / 250).cast("string"), F.lit("."), (F.col("id") % 250).cast("string")).alias("text"))
     assert pseudonymise(values, "key").distinct().count() == 3000
