@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from adlens.operators.tagging import tag_rows, user_profiles, with_primary_id, with_user_ids
 from adlens.session import ensure_checkpoint_dir
 
+PARTS_OF_A_TAG = 64
+
 
 def clickers(log: DataFrame) -> DataFrame:
     """``user_id`` of everyone with an effective click."""
@@ -33,7 +35,11 @@ def similarity_to_seed(profiles: DataFrame, seed: DataFrame) -> DataFrame:
     marked = profiles.join(in_seed, "user_id", "left").select("user_id", "tag", weight.alias("weight"), "in_seed").checkpoint()
     wanted = marked.where(F.col("in_seed")).groupBy("tag").agg(F.sum("weight").cast("decimal(19,0)").alias("seed_weight"))
     seed_length = wanted.select(_length(F.col("seed_weight"))).scalar()
-    compared = marked.where(F.col("in_seed").isNull()).join(wanted, "tag", "left").groupBy("user_id").agg(
+    # Nearly everyone holds the commonest tags, so each tag is joined in several parts of the users.
+    part = F.pmod(F.hash("user_id"), F.lit(PARTS_OF_A_TAG)).alias("part")
+    others = marked.where(F.col("in_seed").isNull()).select("user_id", "tag", "weight", part)
+    in_parts = wanted.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS_OF_A_TAG - 1))))
+    compared = others.join(in_parts, ["tag", "part"], "left").groupBy("user_id").agg(
         F.sum(F.col("weight") * F.col("seed_weight")).cast("double").alias("shared"), _length(F.col("weight")).alias("length")
     )
     score = F.try_divide("shared", F.col("length") * seed_length)
