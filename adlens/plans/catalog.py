@@ -11,8 +11,6 @@ session's work folder and return what it wrote, read back.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from adlens.operators.graph import component_members as _component_members
 from adlens.operators.graph import connected_components as _connected_components
 from adlens.plans import jobs
 from adlens.schema import APP_LOOKUP_SCHEMA, DISTRICT_LOOKUP_SCHEMA, LOG_SCHEMA, METRICS
-from adlens.session import ensure_checkpoint_dir, fresh_path
+from adlens.session import ensure_checkpoint_dir, fresh_path, fresh_table
 from adlens.sinks import writers
 from adlens.sources import dictionaries
 from adlens.sources import log as logsrc
@@ -140,7 +138,7 @@ def district_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _report_table(spark: SparkSession) -> dict:
     """Settings of the SQL table that reports go to: the configured one, or a new one."""
     configured = spark.conf.get("spark.adlens.sql.table", None)
-    settings = jobs.sql_settings(spark, table=configured or "area_report_" + uuid.uuid4().hex[:12])
+    settings = jobs.sql_settings(spark, table=configured or fresh_table("area_report"))
     if not settings.get("url") and not settings.get("path"):
         settings["path"] = fresh_path(spark, "area_report_table")
     return settings

@@ -108,6 +108,32 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
+# Folders and tables that this process made for results; nothing else is ever removed.
+_scratch_paths: list[str] = []
+_scratch_tables: list[str] = []
+
+
 def fresh_path(spark: SparkSession, label: str) -> str:
-    """A new, not yet existing output path under :func:`work_dir`."""
-    return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"
+    """A new, not yet existing output path under :func:`work_dir`, there until :func:`clean_up`."""
+    path = f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"
+    _scratch_paths.append(path)
+    return path
+
+
+def fresh_table(label: str) -> str:
+    """A new table name, whose table is there until :func:`clean_up`."""
+    table = f"{label}_{uuid.uuid4().hex[:12]}"
+    _scratch_tables.append(table)
+    return table
+
+
+def clean_up(spark: SparkSession) -> None:
+    """Remove the folders and tables that queries of this process wrote their results to.
+
+    Call it when no DataFrame that reads them is needed any more.
+    """
+    while _scratch_tables:
+        spark.sql(f"DROP TABLE IF EXISTS {_scratch_tables.pop()}")
+    while _scratch_paths:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_scratch_paths.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -14,6 +14,28 @@ from adlens.streaming import reports as streams
 from tests.helpers import lines, log_line, make_log
 
 
+def test_clean_up_leaves_nothing_behind(tmp_path, spark, sf001, monkeypatch):
+    from adlens import session
+    from adlens.plans import catalog
+
+    for made in ("_scratch_paths", "_scratch_tables"):
+        monkeypatch.setattr(session, made, [])
+    before = spark.conf.get("spark.adlens.work.dir")
+    spark.conf.set("spark.adlens.work.dir", str(tmp_path / "work"))
+    try:
+        replaced = catalog.append_area_report(spark, sf001, "overwrite")
+        assert replaced.count() == catalog.area_report(spark, sf001).count() == reports.area_report(catalog.ad_log(spark, sf001)).count()
+        assert catalog.area_counts(spark, sf001).count() > 0
+        (tmp_path / "work" / "of another").mkdir()
+        tables = list(session._scratch_tables)
+        assert len(tables) == 2 and all(spark.catalog.tableExists(t) for t in tables)
+        session.clean_up(spark)
+        assert not any(spark.catalog.tableExists(t) for t in tables)
+        assert [p.name for p in (tmp_path / "work").iterdir()] == ["of another"]
+    finally:
+        spark.conf.set("spark.adlens.work.dir", before)
+
+
 def test_report_text_keeps_every_name(spark):
     # Names made up to hold all that could break a line or a field.
     names = ["a\rb", "a\u0085b", "a\u2028b", "a,b", "a\\b", "a\\eb", "\\N", None, "", "a\nb", "\\c"]
