@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adlens.operators.tagging import tag_rows, user_profiles, with_primary_id, with_user_ids
 from adlens.session import ensure_checkpoint_dir
 
-PARTS_OF_A_TAG = 64
+PARTS_OF_A_TAG = 16
 
 
 def clickers(log: DataFrame) -> DataFrame:
