@@ -1,10 +1,11 @@
 """Removal of repeated lines by an exact set-similarity join.
 
 A line is the set of its words. Words are ordered by rarity, so two similar lines
-must share one of their few rarest words (prefix filter), at places that leave
-room for the overlap they need (positional filter), and have about as many words
-(length filter); 64 parity bits of each line rule out most chance meetings. What passes is verified on the full sets, and the later line goes.
-Lines of the same words meet without the join, and very short ones can meet no others.
+must share one of their few rarest words (prefix filter), with enough words left
+behind the first that they share (positional filter), and have about as many words
+(length filter); 64 parity bits of each line rule out most chance meetings. What
+passes is verified on the full sets, each line against its earliest candidate first
+and only if that fails against the others, and the later line goes.
 
 Rarity comes from a table of counters of fixed size that words are hashed into;
 words that share a counter only sort less well, which costs time, never a match.
@@ -30,43 +31,64 @@ from adlens.llm.stored import stored
 
 COUNTERS = 1 << 20
 SEGMENTS = 64
-
-
-def line_words(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The line number and the 64-bit hash of every word of a text, in order."""
-    data = (text or "").encode("utf-8", "replace").translate(LOWER)
+PIECE = 1 << 20  # bytes of text that are cut into words at once
+REMEMBERED = 500_000  # lines that a task knows again
+LONGEST = 65_535  # longer sizes count as this in the filters, which then let more through
+
+
+def line_pieces(ids: pd.Series, texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:
+    """Whole lines of many texts joined to pieces: the key and line number of each line, and the bytes."""
+    keys, numbers, parts, size = [], [], [], 0
+    for key, text in zip(ids, texts):
+        data, start, line = (text or "").encode("utf-8", "replace").translate(LOWER), 0, 0
+        while start < len(data):
+            end = len(data)
+            if end - start > PIECE:
+                end = data.rfind(b"\n", start, start + PIECE) + 1 or data.find(b"\n", start + PIECE) + 1 or end
+            part = data[start:end]
+            n = part.count(b"\n") + 1
+            keys.append(np.full(n, key))
+            numbers.append(np.arange(line, line + n))
+            parts.append(part)
+            start, line, size = end, line + n - 1, size + len(part)
+            if size >= PIECE:
+                yield np.concatenate(keys), np.concatenate(numbers), b"\n".join(parts)
+                keys, numbers, parts, size = [], [], [], 0
+    if parts:
+        yield np.concatenate(keys), np.concatenate(numbers), b"\n".join(parts)
+
+
+def line_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The line and the 64-bit hash of every word, in order."""
     signs = np.frombuffer(data, dtype=np.uint8)
-    blank = np.concatenate([[True], (signs == 32) | ((signs >= 9) & (signs <= 13)), [True]])
+    blank = np.ones(len(signs) + 2, dtype=bool)
+    blank[1:-1] = (signs == 32) | ((signs >= 9) & (signs <= 13))
     edges = np.flatnonzero(blank[1:] != blank[:-1])
     starts, ends = edges[::2], edges[1::2]
     return np.searchsorted(np.flatnonzero(signs == 10), starts), span_hashes(data, starts, ends)
 
 
-def line_sets(text: str | None, min_words: int, counts: np.ndarray | None) -> list[tuple[int, np.ndarray]]:
-    """Each line with enough distinct words: its number and its words, the rarest first."""
-    lines, words = line_words(text)
-    if not len(words):
-        return []
-    rarity = counts[words % np.uint64(COUNTERS)] if counts is not None else np.zeros(len(words), dtype="uint32")
-    order = np.lexsort((words, rarity, lines))
-    lines, words = lines[order], words[order]
-    new = np.concatenate([[True], (lines[1:] != lines[:-1]) | (words[1:] != words[:-1])])
-    lines, words = lines[new], words[new]
-    cuts = np.flatnonzero(np.concatenate([[True], lines[1:] != lines[:-1], [True]]))
-    return [(int(lines[a]), words[a:b]) for a, b in zip(cuts, cuts[1:]) if b - a >= min_words]
+def line_sets(data: bytes, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of all lines, the rarest of each line first: lines, where each one starts, words."""
+    lines, words = line_words(data)
+    # One number sorts by line, then by rarity, then by word; a piece has fewer than 2^22 lines.
+    order = lines.astype("uint64") << np.uint64(42) | rarity[words % np.uint64(COUNTERS)] << np.uint64(37) | words >> np.uint64(27)
+    at = np.argsort(order)
+    order = order[at]
+    at = at[np.concatenate([[True], order[1:] != order[:-1]])[: len(at)]]
+    lines, words = lines[at], words[at]
+    starts = np.flatnonzero(np.concatenate([[True], lines[1:] != lines[:-1]])[: len(at)])
+    return lines[starts], starts, words
 
 
 def _word_counts(rows: DataFrame) -> np.ndarray:
-    """How often the words of each counter occur; summed segment by segment on the executors."""
+    """How often the words of each counter occur; summed segment by segment, in two levels, on the executors."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(COUNTERS, dtype="int64")
         for batch in batches:
-            for text in batch["text"]:
-                total += np.bincount((line_words(text)[1] % np.uint64(COUNTERS)).astype("int64"), minlength=COUNTERS) if len(text or "") > 200_000 else 0
-            short = [line_words(t)[1] for t in batch["text"] if len(t or "") <= 200_000]
-            if short:
-                total += np.bincount((np.concatenate(short) % np.uint64(COUNTERS)).astype("int64"), minlength=COUNTERS)
+            for _, _, data in line_pieces(batch["id"], batch["text"]):
+                total += np.bincount((line_words(data)[1] % np.uint64(COUNTERS)).astype("int64"), minlength=COUNTERS)
         parts = np.minimum(total, 2**32 - 1).astype("uint32").reshape(SEGMENTS, -1)
         yield pd.DataFrame({"segment": range(SEGMENTS), "counts": [p.tobytes() for p in parts]})
 
@@ -77,7 +99,9 @@ def _word_counts(rows: DataFrame) -> np.ndarray:
         return pd.DataFrame({"segment": parts["segment"].iloc[:1], "counts": [np.minimum(total, 2**32 - 1).astype("uint32").tobytes()]})
 
     kind = "segment int, counts binary"
-    found = rows.select("text").mapInPandas(count, kind).groupBy("segment").applyInPandas(add, kind).orderBy("segment").collect()
+    found = rows.mapInPandas(count, kind).withColumn("task", F.spark_partition_id() % 512)
+    found = found.groupBy("segment", "task").applyInPandas(lambda parts: add(parts), kind)
+    found = found.groupBy("segment").applyInPandas(add, kind).orderBy("segment").collect()
     return np.concatenate([np.frombuffer(r["counts"], dtype="uint32") for r in found]) if found else np.zeros(COUNTERS, dtype="uint32")
 
 
@@ -86,90 +110,122 @@ def repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "te
 
     Earlier means a smaller key, or a smaller line number in the same document.
     """
-    rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    shared = documents.sparkSession.sparkContext.broadcast(_word_counts(rows))
+    rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).filter("id IS NOT NULL AND text <> ''")
+    counts = _word_counts(rows)
+    shared = rows.sparkSession.sparkContext.broadcast(np.log2(np.maximum(counts, 1)).astype("uint8"))
 
     def each_line(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each line with its prefix; a word that occurs once in the corpus can't lead to a partner and is 0 there."""
-        counts = shared.value
+        rarity, seen = shared.value.astype("uint64"), set()
         for batch in batches:
-            found = []
-            for i, t in zip(batch["id"], batch["text"]):
-                for line, words in line_sets(t, min_words, counts):
-                    head = words[: _prefix(len(words), percent)]
-                    head = np.where(counts[head % np.uint64(COUNTERS)] > 1, head, np.uint64(0)).view("int64")
-                    found.append((_name(words), i, line, len(words), _parity(words), head))
-            yield pd.DataFrame(found, columns=["same", "id", "line", "size", "parity", "head"])
-
-    lines = stored(rows.mapInPandas(each_line, "same long, id long, line int, size int, parity long, head array<long>"), "lines")
-    # Lines of the same words have the same prefix, so the first one stands for all.
-    firsts = lines.groupBy("same").agg(F.min(F.struct("id", "line", "size", "parity", "head")).alias("first"), F.count("*").alias("n"))
-    firsts = stored(firsts.select("same", "n", "first.*"), "first-lines")
-    heads = firsts.select("same", "size", "parity", F.posexplode("head").alias("place", "word")).filter("word <> 0")
-    a, b = heads.alias("a"), heads.alias("b")
-    needed = F.ceil((F.col("a.size") + F.col("b.size")) * percent / (100 + percent) - 1e-9)
-    reach = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) + F.least("a.place", "b.place")
-    alike = (F.col("a.size") * 100 >= F.col("b.size") * percent) & (F.col("b.size") * 100 >= F.col("a.size") * percent)
+            for keys, numbers, data in line_pieces(batch["id"], batch["text"]):
+                lines, starts, words = line_sets(data, rarity)
+                if len(lines):
+                    sizes = np.diff(np.append(starts, len(words)))
+                    found = pd.DataFrame({
+                        "same": _names(words, starts), "check": _names(~words, starts), "id": keys[lines], "line": numbers[lines], "size": sizes,
+                        "parity": np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(40)) % np.uint64(64), starts).view("int64"),
+                    })
+                    # A line that comes again shows its prefix once, so that a very common one doesn't crowd the join.
+                    heads = _prefix(sizes, percent) * ~(found["same"].duplicated() | found["same"].isin(seen)).to_numpy()
+                    if len(seen) > REMEMBERED:
+                        seen = set()
+                    seen.update(found["same"])
+                    short = (words >> np.uint64(32)).astype("uint32").view("int32")
+                    found["head"] = [short[a : a + n] for a, n in zip(starts.tolist(), heads.tolist())]
+                    yield found[sizes >= min_words]
+
+    lines = stored(rows.mapInPandas(each_line, "same long, check long, id long, line int, size int, parity long, head array<int>"), "lines")
+    # The first of the lines with the same words stands for all.
+    firsts = lines.groupBy("same", "check").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n"))
+    firsts = stored(firsts.select("same", "check", "n", "first.*"), "first-lines")
+    pairs = stored(_candidates(lines, percent), "line-pairs")
+
+    place = lambda name, side: firsts.select(F.col("same").alias(name), F.struct("id", "line", "same", "check").alias(side))
+    both = pairs.join(place("one", "a"), "one").join(place("other", "b"), "other")
+    both = stored(both.select(F.greatest("a", "b").alias("later"), F.least("a", "b").alias("earlier")), "ordered-pairs")
+    nearest = both.groupBy("later").agg(F.min("earlier").alias("earlier"))
+    near = stored(_verified(rows, nearest, percent), "near-lines")
+    rest = both.join(near.select("later"), "later", "left_anti").join(nearest, ["later", "earlier"], "left_anti")
+    near = near.union(stored(_verified(rows, stored(rest, "open-pairs"), percent), "near-lines"))
+    near = near.select("later.same", "later.check", F.lit(True).alias("near"))
+
+    gone = firsts.select("same", "check", "n", F.col("id").alias("first_id"), F.col("line").alias("first_line")).join(near, ["same", "check"], "left")
+    gone = stored(gone.filter("n > 1 OR near").drop("n"), "repeated-lines")
+    return lines.select("same", "check", "id", "line").join(gone, ["same", "check"]).filter("near OR id <> first_id OR line <> first_line").select("id", "line")
+
+
+def _candidates(lines: DataFrame, percent: int) -> DataFrame:
+    """``one, other``: names of lines that share a word of their prefixes and pass the filters."""
+    size = F.least("size", F.lit(LONGEST))
+    heads = lines.select("same", "parity", "size", F.posexplode("head").alias("place", "word"))
+    # A word, the line's size and the words left from this one on share a number, since this table is by far the largest.
+    packed = F.shiftleft(F.col("word").cast("long"), 32) + F.shiftleft(size.cast("long"), 16) + F.least(F.col("size") - F.col("place"), F.lit(LONGEST))
+    heads = heads.select(packed.alias("packed"), "same", "parity")
+    word = lambda side: F.shiftright(F.col(f"{side}.packed"), 32).cast("int")
+    sizes = [F.shiftright(F.col(f"{side}.packed"), 16).bitwiseAND(LONGEST) for side in "ab"]
+    left = [F.col(f"{side}.packed").bitwiseAND(LONGEST) for side in "ab"]
+    together = sizes[0] + sizes[1]
+    alike = (sizes[0] * 100 >= sizes[1] * percent) & (sizes[1] * 100 >= sizes[0] * percent)
+    enough = F.least(*left) * (100 + percent) >= together * percent
     # Each word in just one of two lines flips one parity at most.
-    close = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.same") < F.col("b.same")) & alike & (reach >= needed) & close)
-    pairs = stored(pairs.select(F.col("a.same").alias("one"), F.col("b.same").alias("other")).distinct(), "line-pairs")
+    close = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) * (100 + percent) <= together * (100 - percent)
+    pairs = heads.alias("a").join(heads.alias("b"), (word("a") == word("b")) & (F.col("a.same") < F.col("b.same")) & alike & enough & close)
+    return pairs.select(F.col("a.same").alias("one"), F.col("b.same").alias("other")).distinct()
+
+
+def _verified(rows: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """``later``: the later lines of those pairs whose full sets of words are similar enough."""
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rarity = np.zeros(COUNTERS, dtype="uint64")
         for batch in batches:
-            found = [
-                (_name(words), i, line, words.tobytes())
-                for i, t, wanted in zip(batch["id"], batch["text"], map(set, batch["wanted"]))
-                for line, words in line_sets(t, min_words, None) if line in wanted
-            ]
-            yield pd.DataFrame(found, columns=["same", "id", "line", "words"])
-
-    candidates = pairs.select(F.explode(F.array("one", "other")).alias("same")).distinct()
-    wanted = stored(firsts.select("same", "id", "line").join(candidates, "same").groupBy("id").agg(F.collect_list("line").alias("wanted")), "wanted-lines")
-    sets = rows.join(wanted, "id").mapInPandas(full_sets, "same long, id long, line int, words binary")
-    sets = stored(sets.dropDuplicates(["same"]), "line-sets")
-
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The later line of each pair that is similar enough."""
+            wanted = {i: set(lines) for i, lines in zip(batch["id"], batch["wanted"])}
+            for keys, numbers, data in line_pieces(batch["id"], batch["text"]):
+                lines, starts, words = line_sets(data, rarity)
+                ends = np.append(starts[1:], len(words))
+                found = [(i, n, words[a:b].tobytes()) for i, n, a, b in zip(keys[lines].tolist(), numbers[lines].tolist(), starts, ends) if n in wanted[i]]
+                yield pd.DataFrame(found, columns=["id", "line", "words"])
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            later = []
-            for x, y in zip(batch["a"], batch["b"]):
-                one, other = np.frombuffer(x["words"], dtype="uint64"), np.frombuffer(y["words"], dtype="uint64")
+            similar = []
+            for x, y in zip(batch["x"], batch["y"]):
+                one, other = np.frombuffer(x, dtype="uint64"), np.frombuffer(y, dtype="uint64")
                 common = len(np.intersect1d(one, other, assume_unique=True))
-                if 100 * common >= percent * (len(one) + len(other) - common):
-                    later.append(max((x["id"], x["line"], x["same"]), (y["id"], y["line"], y["same"]))[2])
-            yield pd.DataFrame({"same": later})
-
-    whole = F.struct("same", "id", "line", "words")
-    both = pairs.join(sets.select(F.col("same").alias("one"), whole.alias("a")), "one").join(sets.select(F.col("same").alias("other"), whole.alias("b")), "other")
-    near = both.select("a", "b").mapInPandas(verify, "same long").distinct()
-    gone = firsts.select("same", "n", F.col("id").alias("first_id"), F.col("line").alias("first_line")).join(near.withColumn("near", F.lit(True)), "same", "left")
-    gone = stored(gone.filter("n > 1 OR near").drop("n"), "repeated-lines")
-    return lines.select("same", "id", "line").join(gone, "same").filter("near OR id <> first_id OR line <> first_line").select("id", "line")
-
+                similar.append(100 * common >= percent * (len(one) + len(other) - common))
+            yield batch.loc[similar, ["later"]]
 
-def _name(words: np.ndarray) -> int:
-    """One number for a set of words, whatever their order."""
-    return int(mix(words).sum(dtype="uint64").view("int64"))
+    wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("at")).groupBy("at.id").agg(F.collect_set("at.line").alias("wanted"))
+    sets = stored(rows.join(stored(wanted, "wanted-lines"), "id").mapInPandas(full_sets, "id long, line int, words binary"), "line-sets")
+    for side, name in (("later", "x"), ("earlier", "y")):
+        own = sets.select(F.col("id").alias("i"), F.col("line").alias("l"), F.col("words").alias(name))
+        pairs = pairs.join(own, (F.col(f"{side}.id") == F.col("i")) & (F.col(f"{side}.line") == F.col("l"))).drop("i", "l")
+    later = pairs.schema["later"].dataType.simpleString()
+    return pairs.select("later", "x", "y").mapInPandas(compare, f"later {later}").distinct()
 
 
-def _parity(words: np.ndarray) -> int:
-    """Whether an even or odd number of words fall into each of 64 classes, as bits."""
-    return int(np.bitwise_xor.reduce(np.uint64(1) << (words >> np.uint64(40)) % np.uint64(64)).view("int64"))
+def _names(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One number for each set of words, whatever their order."""
+    return np.add.reduceat(mix(words), starts).view("int64")
 
 
-def _prefix(size: int, percent: int) -> int:
-    """How many of the rarest words a line must show so that any similar line of other words shares one of them."""
-    if 100 * size < percent * (size + 1):
-        return 0  # even one word more or less makes too great a difference
-    return size - -(-size * percent // 100) + 1
+def _prefix(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many of its rarest words a line must show so that any similar line of other words shares one of them."""
+    alone = 100 * sizes < percent * (sizes + 1)  # even one word more or less makes too great a difference
+    return np.where(alone, 0, sizes - -(-sizes * percent // 100) + 1)
 
 
 def drop_repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "text", percent: int = 80, min_words: int = 1) -> DataFrame:
     """``documents`` without the lines that repeat earlier ones; other columns and all rows stay."""
     gone = repeated_lines(documents, key=key, text=text, percent=percent, min_words=min_words).groupBy("id").agg(F.collect_set("line").alias("lines"))
     gone = stored(gone, "lines-to-drop")
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, lines: pd.Series) -> pd.Series:
+        drop = [set() if x is None else set(x) for x in lines]
+        return pd.Series([t and "\n".join(line for i, line in enumerate(t.split("\n")) if i not in d) for t, d in zip(texts, drop)], dtype=object)
+
     joined = documents.join(gone, documents[key].cast("long") == gone["id"], "left")
-    left = F.filter(F.split(documents[text], "\n", -1), lambda line, i: ~F.array_contains(gone["lines"], i))
-    mended = F.when(gone["lines"].isNull(), documents[text]).otherwise(F.array_join(left, "\n"))
+    known = gone["lines"].isNotNull()
+    mended = F.when(known, cut(F.when(known, documents[text]), gone["lines"])).otherwise(documents[text])
     return joined.select(*(mended.alias(c) if c == text else documents[c] for c in documents.columns))
