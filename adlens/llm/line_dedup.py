@@ -18,10 +18,11 @@ lose all lines but those of the first; equal keys are taken as one order of arri
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,11 +33,12 @@ from adlens.llm.stored import stored
 COUNTERS = 1 << 20
 SEGMENTS = 64
 PIECE = 1 << 20  # bytes of text that are cut into words at once
+LINE_COLUMNS = "same long, check long, id long, line int, size int, parity long, head array<int>"
 REMEMBERED = 500_000  # lines that a task knows again
 LONGEST = 65_535  # longer sizes count as this in the filters, which then let more through
 
 
-def line_pieces(ids: pd.Series, texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:
+def line_pieces(ids: Iterable[int], texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:
     """Whole lines of many texts joined to pieces: the key and line number of each line, and the bytes."""
     keys, numbers, parts, size = [], [], [], 0
     for key, text in zip(ids, texts):
@@ -114,27 +116,30 @@ def repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     counts = _word_counts(rows)
     shared = rows.sparkSession.sparkContext.broadcast(np.log2(np.maximum(counts, 1)).astype("uint8"))
 
-    def each_line(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def each_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity, seen = shared.value.astype("uint64"), set()
         for batch in batches:
-            for keys, numbers, data in line_pieces(batch["id"], batch["text"]):
+            for keys, numbers, data in line_pieces(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
                 lines, starts, words = line_sets(data, rarity)
-                if len(lines):
-                    sizes = np.diff(np.append(starts, len(words)))
-                    found = pd.DataFrame({
-                        "same": _names(words, starts), "check": _names(~words, starts), "id": keys[lines], "line": numbers[lines], "size": sizes,
-                        "parity": np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(40)) % np.uint64(64), starts).view("int64"),
-                    })
-                    # A line that comes again shows its prefix once, so that a very common one doesn't crowd the join.
-                    heads = _prefix(sizes, percent) * ~(found["same"].duplicated() | found["same"].isin(seen)).to_numpy()
-                    if len(seen) > REMEMBERED:
-                        seen = set()
-                    seen.update(found["same"])
-                    short = (words >> np.uint64(32)).astype("uint32").view("int32")
-                    found["head"] = [short[a : a + n] for a, n in zip(starts.tolist(), heads.tolist())]
-                    yield found[sizes >= min_words]
-
-    lines = stored(rows.mapInPandas(each_line, "same long, check long, id long, line int, size int, parity long, head array<int>"), "lines")
+                if not len(lines):
+                    continue
+                sizes = np.diff(np.append(starts, len(words)))
+                names = _names(words, starts)
+                parity = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(40)) % np.uint64(64), starts).view("int64")
+                # A line that comes again shows its prefix once, so that a very common one doesn't crowd the join.
+                if len(seen) > REMEMBERED:
+                    seen.clear()
+                new = np.array([not (x in seen or seen.add(x)) for x in names.tolist()])
+                shown = _prefix(sizes, percent) * new
+                place = np.arange(len(words)) - np.repeat(starts, sizes)
+                heads = (words[place < np.repeat(shown, sizes)] >> np.uint64(32)).astype("uint32").view("int32")
+                found = [
+                    names, _names(~words, starts), keys[lines].astype("int64"), numbers[lines].astype("int32"), sizes.astype("int32"), parity,
+                    pa.ListArray.from_arrays(np.append(0, np.cumsum(shown)).astype("int32"), heads),
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], [c.split()[0] for c in LINE_COLUMNS.split(", ")]).filter(pa.array(sizes >= min_words))
+
+    lines = stored(rows.mapInArrow(each_line, LINE_COLUMNS), "lines")
     # The first of the lines with the same words stands for all.
     firsts = lines.groupBy("same", "check").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n"))
     firsts = stored(firsts.select("same", "check", "n", "first.*"), "first-lines")
@@ -143,10 +148,11 @@ def repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     place = lambda name, side: firsts.select(F.col("same").alias(name), F.struct("id", "line", "same", "check").alias(side))
     both = pairs.join(place("one", "a"), "one").join(place("other", "b"), "other")
     both = stored(both.select(F.greatest("a", "b").alias("later"), F.least("a", "b").alias("earlier")), "ordered-pairs")
+    sets = _full_sets(rows, both)
     nearest = both.groupBy("later").agg(F.min("earlier").alias("earlier"))
-    near = stored(_verified(rows, nearest, percent), "near-lines")
+    near = stored(_verified(sets, nearest, percent), "near-lines")
     rest = both.join(near.select("later"), "later", "left_anti").join(nearest, ["later", "earlier"], "left_anti")
-    near = near.union(stored(_verified(rows, stored(rest, "open-pairs"), percent), "near-lines"))
+    near = near.union(stored(_verified(sets, stored(rest, "open-pairs"), percent), "near-lines"))
     near = near.select("later.same", "later.check", F.lit(True).alias("near"))
 
     gone = firsts.select("same", "check", "n", F.col("id").alias("first_id"), F.col("line").alias("first_line")).join(near, ["same", "check"], "left")
@@ -169,14 +175,14 @@ def _candidates(lines: DataFrame, percent: int) -> DataFrame:
     enough = F.least(*left) * (100 + percent) >= together * percent
     # Each word in just one of two lines flips one parity at most.
     close = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) * (100 + percent) <= together * (100 - percent)
-    pairs = heads.alias("a").join(heads.alias("b"), (word("a") == word("b")) & (F.col("a.same") < F.col("b.same")) & alike & enough & close)
+    pairs = heads.alias("a").join(heads.alias("b"), (word("a") == word("b")) & close & (F.col("a.same") < F.col("b.same")) & alike & enough)
     return pairs.select(F.col("a.same").alias("one"), F.col("b.same").alias("other")).distinct()
 
 
-def _verified(rows: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """``later``: the later lines of those pairs whose full sets of words are similar enough."""
+def _full_sets(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``id, line, words``: the full sets of all lines in ``pairs``."""
 
-    def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rarity = np.zeros(COUNTERS, dtype="uint64")
         for batch in batches:
             wanted = {i: set(lines) for i, lines in zip(batch["id"], batch["wanted"])}
@@ -186,6 +192,13 @@ def _verified(rows: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                 found = [(i, n, words[a:b].tobytes()) for i, n, a, b in zip(keys[lines].tolist(), numbers[lines].tolist(), starts, ends) if n in wanted[i]]
                 yield pd.DataFrame(found, columns=["id", "line", "words"])
 
+    wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("at")).groupBy("at.id").agg(F.collect_set("at.line").alias("wanted"))
+    return stored(rows.join(stored(wanted, "wanted-lines"), "id").mapInPandas(read, "id long, line int, words binary"), "line-sets")
+
+
+def _verified(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """``later``: the later lines of those pairs whose full sets of words are similar enough."""
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             similar = []
@@ -195,8 +208,6 @@ def _verified(rows: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                 similar.append(100 * common >= percent * (len(one) + len(other) - common))
             yield batch.loc[similar, ["later"]]
 
-    wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("at")).groupBy("at.id").agg(F.collect_set("at.line").alias("wanted"))
-    sets = stored(rows.join(stored(wanted, "wanted-lines"), "id").mapInPandas(full_sets, "id long, line int, words binary"), "line-sets")
     for side, name in (("later", "x"), ("earlier", "y")):
         own = sets.select(F.col("id").alias("i"), F.col("line").alias("l"), F.col("words").alias(name))
         pairs = pairs.join(own, (F.col(f"{side}.id") == F.col("i")) & (F.col(f"{side}.line") == F.col("l"))).drop("i", "l")
