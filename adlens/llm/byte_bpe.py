@@ -3,7 +3,8 @@
 The tokenizers library encodes words; ids of words seen before come from a
 bounded cache in each Python worker, since most words of a corpus repeat. Texts
 are cut only at single spaces and line breaks, where the split pattern always
-starts a new piece, so the ids are those of the whole text.
+starts a new piece, so the ids are those of the whole text. A new word of letters
+alone is one piece, which goes straight to the library's merge model.
 
 Results for odd input: null and empty texts give no ids; special-token strings in
 a text are ordinary text; texts are encoded whole whatever their length.
@@ -27,6 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CACHED_WORDS = 600_000
 TEXTS_AT_ONCE = 500  # a text cut into words takes many times its size
 CLOSING_SIGNS = ".,;:!?|#$%&*"
+RECENT_LETTERS = "\u0870"  # from here on, Unicode versions differ in what is a letter
 # A text with runs of white space, or any but spaces and line breaks, is not cut into words.
 SPACES_IN_NEED_OF_CARE = ["  ", "\n\n", " \n", "\n ", "\0", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
 
@@ -80,12 +82,19 @@ class ByteBpe:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = _tokenizer_of_ranks(path) if path.endswith(".tiktoken") else Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        byte_of = {c: b for b, c in enumerate(byte_characters())}
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = dict(enumerate(byte_characters()))
+        byte_of = {c: b for b, c in self.letters.items()}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.bytes_of = [b""] * (max(vocabulary.values(), default=-1) + 1)
         for token, i in vocabulary.items():
             self.bytes_of[i] = bytes(byte_of[c] for c in token)
         self.cache: dict[str, bytes] = {}
+        self.line_break = self._merged("\n")
+
+    def _merged(self, piece: str) -> bytes:
+        """The ids of text that the split pattern leaves in one piece."""
+        return array("I", [t.id for t in self.merge(piece.encode().decode("latin-1").translate(self.letters))]).tobytes()
 
     def _encode_new(self, words: list[str]) -> dict[str, bytes]:
         """Little-endian ids of words not in the cache; closing signs are encoded apart from the word."""
@@ -97,10 +106,19 @@ class ByteBpe:
         known = self.cache
         parts = [w for w in words if w not in cuts]
         parts += {p for pair in cuts.values() for p in pair if p not in known}.difference(parts)
+        new, mixed = {}, []
         # A word stands for itself after a space, after its own line break, or, behind a zero, for itself alone.
-        spelled = [p[1:] if p[0] == "\0" and len(p) > 1 else p if p[0] == "\n" else " " + p for p in (p or "\0 " for p in parts)]
+        for part in parts:
+            word = part[1:] if part[:1] == "\n" else part
+            if not word.isalpha() or max(word) >= RECENT_LETTERS:
+                mixed.append(part)
+            elif word is part:
+                new[part] = self._merged(" " + part)
+            else:
+                new[part] = self.line_break + self._merged(word)
+        spelled = [p[1:] if p[0] == "\0" and len(p) > 1 else p if p[0] == "\n" else " " + p for p in (p or "\0 " for p in mixed)]
         encoded = self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
-        new = {p: array("I", e.ids).tobytes() for p, e in zip(parts, encoded)}
+        new.update((p, array("I", e.ids).tobytes()) for p, e in zip(mixed, encoded))
         ids = lambda part: new[part] if part in new else known[part]
         for word, (core, tail) in cuts.items():
             new[word] = ids(core) + ids(tail)
@@ -121,14 +139,14 @@ class ByteBpe:
         known = self.cache
         missing = set().union(*(set(words).difference(known) for words in split if words))
         new = self._encode_new(list(missing))
-        if len(known) + len(new) <= CACHED_WORDS:
-            known.update(new)
-            find = known.__getitem__
-        else:
-            find = lambda word: known[word] if word in known else new[word]
+        known.update(new)
         others = iter(self.tokenizer.encode_batch_fast(whole, add_special_tokens=False))
         # Every text was given a line break in front, which is one token: four bytes.
-        return [b"".join(map(find, words))[4:] if words else array("I", next(others).ids).tobytes() for words in split]
+        found = [b"".join(map(known.__getitem__, words))[4:] if words else array("I", next(others).ids).tobytes() for words in split]
+        if len(known) > CACHED_WORDS:
+            for word in new:
+                del known[word]
+        return found
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids spell; a character split over tokens comes out whole."""
