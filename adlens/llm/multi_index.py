@@ -6,7 +6,8 @@ order of their summed distance, found with a heap over the two sorted centroid
 lists, until it has seen enough rows, and those are ranked by their exact cosine.
 
 Results for odd input: null and zero vectors, and those holding null or non-finite
-components, take no part; repeated vectors tie and the smaller id comes first;
+components, take no part; vectors of different lengths are searched apart, each among
+those of its own length; repeated vectors tie and the smaller id comes first;
 with fewer candidates than asked for, all that the visited cells hold are returned;
 an empty table gives an empty result.
 """
@@ -14,6 +15,7 @@ an empty table gives an empty result.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.llm.vector_blocks import best_per_query, bounded_sample, matrix, usable_vectors
+from adlens.llm.vector_blocks import best_per_query, bounded_sample, matrix, search_each_length, usable_vectors
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -96,15 +98,20 @@ def cosine(q: np.ndarray, x: np.ndarray) -> np.ndarray:
 
 def approximate_neighbours(
     table: DataFrame, is_query: Column, *, k: int = 5, key: str = "vec_id", vector: str = "embedding",
-    centroids: int = 16, fit_rows: int = 10_000, recall: float = 0.95, least_visited: int = 2_000,
+    centroids: int = 16, fit_rows: int = 10_000, recall: float = 0.95,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each row that meets ``is_query``.
 
     Centroids are fitted on at most ``fit_rows`` vectors; every row is indexed. A
     query visits cells until they hold the share of rows that gave this ``recall``
-    within the sample, and ``least_visited`` rows at least. Returns ``query_id, rank, vec_id, score``
-    with the exact cosine of the original vectors.
+    within the sample. Returns ``query_id, rank, vec_id, score`` with the exact
+    cosine of the original vectors.
     """
+    return search_each_length(table, vector, lambda some: _search(some, is_query, k, key, vector, centroids, fit_rows, recall))
+
+
+def _search(table: DataFrame, is_query: Column, k: int, key: str, vector: str, centroids: int, fit_rows: int, recall: float) -> DataFrame:
+    """:func:`approximate_neighbours` for vectors of one length."""
     marked = table.withColumn("_is_query", F.coalesce(is_query, F.lit(False)))
     some = F.exists("vector", lambda v: v != 0)
     rows, queries = usable_vectors(marked, key, vector).filter(some), usable_vectors(marked.filter("_is_query"), key, vector).filter(some)
@@ -123,7 +130,7 @@ def approximate_neighbours(
     indexed = rows.mapInPandas(assign, T.StructType([*rows.schema.fields]).add("cell", T.IntegerType())).checkpoint()
     counts = {r["cell"]: r["count"] for r in indexed.groupBy("cell").count().collect()}
     index = MultiIndex(empty.first, empty.second, counts)
-    enough = max(least_visited, int(needed_share(empty, sample, k, recall) * sum(counts.values())))
+    enough = max(k + 1, math.ceil(needed_share(empty, sample, k, recall) * sum(counts.values())))
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

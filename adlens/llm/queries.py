@@ -8,6 +8,7 @@ whole table.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +40,10 @@ def tokenizer_file(name: str) -> str:
 
 
 def pseudonym_secret(spark: SparkSession) -> str:
-    """The key of the pseudonyms, from the session's settings; set your own to keep them from being undone."""
-    return spark.conf.get(SECRET_CONF, "adlens")
+    """The key of the pseudonyms, from the session's settings; a session without one draws its own at random."""
+    if not spark.conf.get(SECRET_CONF, ""):
+        spark.conf.set(SECRET_CONF, secrets.token_hex(32))
+    return spark.conf.get(SECRET_CONF)
 
 
 def _held_out(parts: int, part: int) -> Column:

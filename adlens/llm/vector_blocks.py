@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -14,13 +15,18 @@ BLOCK_ROWS = 20_000
 QUERY_ROWS = 20_000
 
 
+def search_each_length(table: DataFrame, vector: str, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``search`` run on the vectors of each length apart, since only vectors of one length can be compared."""
+    lengths = table.select(F.size(vector).alias("n")).filter("n > 0").distinct().orderBy("n").collect()
+    found = [search(table.filter(F.size(vector) == r["n"])) for r in lengths]
+    return reduce(DataFrame.union, found) if found else search(table)
+
+
 def usable_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
-    """``id`` and ``vector`` (doubles) of rows without missing or non-finite components, of the commonest length."""
+    """``id`` and ``vector`` (doubles) of rows without missing or non-finite components."""
     x = F.transform(F.col(vector), lambda v: v.cast("double"))
     fine = ~F.exists("vector", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
-    rows = table.select(F.col(key).alias("id"), x.alias("vector")).filter(F.col("vector").isNotNull() & (F.size("vector") > 0) & fine)
-    common = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.filter(F.size("vector") == (common["n"] if common else 0))
+    return table.select(F.col(key).alias("id"), x.alias("vector")).filter(F.col("vector").isNotNull() & (F.size("vector") > 0) & fine)
 
 
 def matrix(column: pd.Series) -> np.ndarray:

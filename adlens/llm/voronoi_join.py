@@ -6,7 +6,8 @@ above and from below, so a query is sent only to groups that may hold one of its
 best rows, and is solved there exactly.
 
 Results for odd input: rows whose vector is null, or holds null or non-finite
-components, take no part; repeated vectors tie and the smaller id comes first;
+components, take no part; vectors of different lengths are searched apart, each among
+those of its own length; repeated vectors tie and the smaller id comes first;
 with fewer candidates than asked for, all are returned; an empty table gives an
 empty result.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.llm.vector_blocks import best_per_query, bounded_sample, matrix, usable_vectors
+from adlens.llm.vector_blocks import best_per_query, bounded_sample, matrix, search_each_length, usable_vectors
 
 
 def _distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -37,6 +38,11 @@ def top_k_inner_product(
     they stay below 2^53). ``pivots`` is the number of groups, chosen by hash.
     Returns ``query_id, rank, vec_id, score``.
     """
+    return search_each_length(table, vector, lambda some: _search(some, is_query, k, scale, key, vector, pivots))
+
+
+def _search(table: DataFrame, is_query: Column, k: int, scale: float, key: str, vector: str, pivots: int) -> DataFrame:
+    """:func:`top_k_inner_product` for vectors of one length."""
     marked = table.withColumn("_is_query", F.coalesce(is_query, F.lit(False)))
     quantised = F.transform("vector", lambda v: F.floor(v * scale).cast("double"))
     rows = usable_vectors(marked, key, vector).withColumn("vector", quantised)

@@ -40,7 +40,7 @@ def test_exact_search(spark, vectors):
 
 
 def test_approximate_search_finds_nine_in_ten(spark, vectors):
-    rows = approximate_neighbours(spark.createDataFrame(vectors, SCHEMA), F.col("vec_id") % 50 == 0, least_visited=50).collect()
+    rows = approximate_neighbours(spark.createDataFrame(vectors, SCHEMA), F.col("vec_id") % 50 == 0).collect()
     usable = [r for r in vectors if r[0] != 22]
     cosine = lambda a, b: round(float(a @ b / math.sqrt((a @ a) * (b @ b))), 9)
     expected = best(usable, cosine)
@@ -53,3 +53,10 @@ def test_few_and_no_rows(spark, search):
     few = spark.createDataFrame([(0, [1.0, 2.0]), (1, [2.0, 1.0])], SCHEMA)
     assert [(r.query_id, r["rank"], r.vec_id) for r in search(few, F.col("vec_id") == 0).collect()] == [(0, 1, 1)]
     assert search(few.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+@pytest.mark.parametrize("search", [top_k_inner_product, approximate_neighbours])
+def test_each_length_is_searched_apart(spark, search):
+    rows = [(0, [1.0, 2.0, 3.0]), (1, [3.0, 2.0, 1.0]), (2, [1.0, 0.0, 0.0]), (50, [1.0, 2.0]), (51, [2.0, 1.0]), (52, None), (53, [])]
+    found = search(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 50 == 0).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(0, 1), (0, 2), (50, 51)}
