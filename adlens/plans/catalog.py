@@ -505,7 +505,7 @@ def csv_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log as JSON lines and read the typed log from there."""
     out = fresh_path(spark, "log_json")
-    writers.write_json(ad_log(spark, data_dir), out)
+    writers.write_json(ad_log(spark, data_dir), out, codec="lz4")
     return logsrc.read_log_json(spark, out, LOG_SCHEMA)
 
 

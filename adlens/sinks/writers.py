@@ -14,6 +14,7 @@ from adlens.schema import METRICS, MONEY_METRICS
 
 # How a NULL value is spelled in report text, so that it reads back apart from ''.
 TEXT_NULL = "\\N"
+COMPRESSED_LINES = 20_000
 
 
 def write_parquet(df: DataFrame, path: str, codec: str = "snappy", mode: str = "errorifexists") -> None:
@@ -39,10 +40,17 @@ def write_partitioned(
     ).parquet(path)
 
 
-def write_json(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
-    """JSON lines; ``single_file`` is meant for small finished reports."""
+def write_json(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite", codec: str = "none") -> None:
+    """JSON lines; ``single_file`` is meant for small finished reports.
+
+    Wide logs repeat every column's name on each line, so a ``codec`` such as "lz4" saves most of
+    their disk. Compressed files are read whole, so they then hold a bounded number of lines each.
+    """
     out = df.repartition(1) if single_file else df
-    out.write.mode(mode).json(path)
+    writer = out.write.mode(mode).option("compression", codec)
+    if codec != "none" and not single_file:
+        writer = writer.option("maxRecordsPerFile", COMPRESSED_LINES)
+    writer.json(path)
 
 
 # CSV from which strings come back as they were: quotes doubled, white space kept, and NULL told from ''.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from adlens.functions.metrics import row_contributions
 from adlens.operators import reports
 from adlens.operators.lookup import app_report, resolve_app_names
-from adlens.plans import jobs
+from adlens.plans import catalog, jobs
 from adlens.session import fresh_path
 from adlens.sinks import writers
 from adlens.sources import dictionaries
@@ -259,6 +259,17 @@ def test_json_log_reader_round_trip(spark, tmp_path):
     assert inferred.first().sessionid == "a"
 
 
+def test_json_log_takes_little_disk(spark, tmp_path):
+    rows = make_log(spark, [dict(sessionid=str(i), requestmode=2, keywords="k|w") for i in range(500)])
+    rows.write.parquet(str(tmp_path / "ad_log.parquet"))
+    plain = str(tmp_path / "plain")
+    writers.write_json(rows, plain)
+    back = catalog.json_log(spark, str(tmp_path))
+    size = lambda files: sum(os.path.getsize(f.removeprefix("file://")) for f in files)
+    assert size(back.inputFiles()) * 4 < size(spark.read.text(plain).inputFiles())
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
 def test_filters_on_ids_and_box(spark):
     from adlens.operators.lookup import filter_geo_box, filter_has_user_id
 
