@@ -3,7 +3,7 @@
 A line is the set of its words. Words are ordered by rarity, so two similar lines
 must share one of their few rarest words (prefix filter), with enough words left
 behind the first that they share (positional filter), and have about as many words
-(length filter); 64 parity bits of each line rule out most chance meetings. What
+(length filter); 128 parity bits of each line rule out most chance meetings. What
 passes is verified on the full sets, each line against its earliest candidate first
 and only if that fails against the others, and the later line goes.
 
@@ -33,7 +33,7 @@ from adlens.llm.stored import stored
 COUNTERS = 1 << 20
 SEGMENTS = 64
 PIECE = 1 << 20  # bytes of text that are cut into words at once
-LINE_COLUMNS = "same long, check long, id long, line int, size int, parity long, head array<int>"
+LINE_COLUMNS = "same long, check long, id long, line int, size int, parity long, parity2 long, head array<int>"
 REMEMBERED = 500_000  # lines that a task knows again
 LONGEST = 65_535  # longer sizes count as this in the filters, which then let more through
 
@@ -125,7 +125,10 @@ def repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "te
                     continue
                 sizes = np.diff(np.append(starts, len(words)))
                 names = _names(words, starts)
-                parity = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(40)) % np.uint64(64), starts).view("int64")
+                # With 64 bits, lines of over 100 words would differ in about half of them by chance, which is no more than they may.
+                bit = (words >> np.uint64(40)) % np.uint64(128)
+                flag = np.uint64(1) << bit % np.uint64(64)
+                parity = [np.bitwise_xor.reduceat(flag * half, starts).view("int64") for half in (bit < 64, bit >= 64)]
                 # A line that comes again shows its prefix once, so that a very common one doesn't crowd the join.
                 if len(seen) > REMEMBERED:
                     seen.clear()
@@ -134,7 +137,7 @@ def repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "te
                 place = np.arange(len(words)) - np.repeat(starts, sizes)
                 heads = (words[place < np.repeat(shown, sizes)] >> np.uint64(32)).astype("uint32").view("int32")
                 found = [
-                    names, _names(~words, starts), keys[lines].astype("int64"), numbers[lines].astype("int32"), sizes.astype("int32"), parity,
+                    names, _names(~words, starts), keys[lines].astype("int64"), numbers[lines].astype("int32"), sizes.astype("int32"), *parity,
                     pa.ListArray.from_arrays(np.append(0, np.cumsum(shown)).astype("int32"), heads),
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], [c.split()[0] for c in LINE_COLUMNS.split(", ")]).filter(pa.array(sizes >= min_words))
@@ -163,10 +166,10 @@ def repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "te
 def _candidates(lines: DataFrame, percent: int) -> DataFrame:
     """``one, other``: names of lines that share a word of their prefixes and pass the filters."""
     size = F.least("size", F.lit(LONGEST))
-    heads = lines.select("same", "parity", "size", F.posexplode("head").alias("place", "word"))
+    heads = lines.select("same", "parity", "parity2", "size", F.posexplode("head").alias("place", "word"))
     # A word, the line's size and the words left from this one on share a number, since this table is by far the largest.
     packed = F.shiftleft(F.col("word").cast("long"), 32) + F.shiftleft(size.cast("long"), 16) + F.least(F.col("size") - F.col("place"), F.lit(LONGEST))
-    heads = heads.select(packed.alias("packed"), "same", "parity")
+    heads = heads.select(packed.alias("packed"), "same", "parity", "parity2")
     word = lambda side: F.shiftright(F.col(f"{side}.packed"), 32).cast("int")
     sizes = [F.shiftright(F.col(f"{side}.packed"), 16).bitwiseAND(LONGEST) for side in "ab"]
     left = [F.col(f"{side}.packed").bitwiseAND(LONGEST) for side in "ab"]
@@ -174,7 +177,8 @@ def _candidates(lines: DataFrame, percent: int) -> DataFrame:
     alike = (sizes[0] * 100 >= sizes[1] * percent) & (sizes[1] * 100 >= sizes[0] * percent)
     enough = F.least(*left) * (100 + percent) >= together * percent
     # Each word in just one of two lines flips one parity at most.
-    close = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) * (100 + percent) <= together * (100 - percent)
+    flips = [F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in ("parity", "parity2")]
+    close = (flips[0] + flips[1]) * (100 + percent) <= together * (100 - percent)
     pairs = heads.alias("a").join(heads.alias("b"), (word("a") == word("b")) & close & (F.col("a.same") < F.col("b.same")) & alike & enough)
     return pairs.select(F.col("a.same").alias("one"), F.col("b.same").alias("other")).distinct()
 

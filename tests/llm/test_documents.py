@@ -10,13 +10,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adlens.llm import packing
+from adlens.llm import line_dedup, packing
 from adlens.llm.byte_bpe import ByteBpe, SPLIT_PATTERN, decode_ids, encode_texts, round_trip
 from adlens.llm.line_dedup import drop_repeated_lines, repeated_lines
 from adlens.llm.near_dedup import drop_near_duplicates, near_duplicates, shingles
 from adlens.llm.pseudonyms import pseudonymise
 from adlens.llm.quality import fit_quality, score_quality
 from adlens.llm.repeated_passages import remove_repeated
+from adlens.llm.stored import stored
 from adlens.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 
 SCHEMA = "doc_id long, text string, _id string"
@@ -112,6 +113,21 @@ def test_short_lines_and_lines_without_spaces_go_if_they_repeat(spark):
     assert left == [texts[0], "new\n\none two three", ""]
 
 
+def test_long_lines_that_share_few_words_are_not_compared(spark, monkeypatch):
+    found = {}
+
+    def noted(table, label):
+        found.setdefault(label, []).append(stored(table, label))
+        return found[label][-1]
+
+    monkeypatch.setattr(line_dedup, "stored", noted)
+    draw = random.Random(6)
+    texts = [" ".join(f"w{draw.randrange(3000)}" for _ in range(150)) for _ in range(60)]
+    texts.append(" ".join(texts[0].split()[:-3]))
+    assert [(r.id, r.line) for r in repeated_lines(documents(spark, texts)).collect()] == [(60, 0)]
+    assert found["line-pairs"][0].count() == 1
+
+
 def test_encoding_equals_the_rank_based_encoder_and_decodes(spark, odd_texts):
     import base64
 
