@@ -128,6 +128,33 @@ def test_long_lines_that_share_few_words_are_not_compared(spark, monkeypatch):
     assert found["line-pairs"][0].count() == 1
 
 
+def test_a_large_group_of_similar_lines_gives_few_pairs(spark, monkeypatch):
+    found = {}
+
+    def noted(table, label):
+        found.setdefault(label, []).append(stored(table, label))
+        return found[label][-1]
+
+    monkeypatch.setattr(line_dedup, "stored", noted)
+    template = " ".join(f"common{i}" for i in range(30))
+    texts = [f"{template} only{i}" for i in range(300)]
+    assert {(r.id, r.line) for r in repeated_lines(documents(spark, texts)).collect()} == {(i, 0) for i in range(1, 300)}
+    assert found["line-pairs"][0].count() <= 4 * len(texts)
+
+
+def test_a_line_meets_all_partners_if_the_first_ones_are_unlike_it(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "TRIED", 1)
+    words = [f"w{i}" for i in range(20)]
+    # The first lines share 17 of 23 words with the last one, just too few; the one before it shares enough.
+    texts = [" ".join(words[:17] + [f"a{i}", f"b{i}", f"c{i}"]) for i in range(6)] + [" ".join(words[:19] + ["z"]), " ".join(words)]
+    sets, expected = [set(t.split()) for t in texts], set()
+    for i, one in enumerate(sets):
+        if any(100 * len(one & other) >= 80 * len(one | other) for other in sets[:i]):
+            expected.add((i, 0))
+    assert (7, 0) in expected
+    assert {(r.id, r.line) for r in repeated_lines(documents(spark, texts)).collect()} == expected
+
+
 def test_encoding_equals_the_rank_based_encoder_and_decodes(spark, odd_texts):
     import base64
 
