@@ -34,13 +34,13 @@ from adlens.llm.stored import stored
 
 COUNTERS = 1 << 20
 SEGMENTS = 64
-PIECE = 1 << 20  # bytes of text that are cut into words at once
+PIECE = 1 << 19  # bytes of text that are cut into words at once
 LINE_COLUMNS = "same long, check long, id long, line int, size int, parity long, parity2 long, head array<int>"
 REMEMBERED = 500_000  # lines that a task knows again
 LONGEST = 65_535  # longer sizes count as this in the filters, which then let more through
 TRIED = 4  # partners that a line is compared with before it asks for all
 AT_ONCE = 200_000  # rows of prefixes that are searched at once, if no word has more
-MARKS = 1 << 27  # bits that lines to be read again are marked in
+MARKS = 1 << 26  # bits that lines to be read again are marked in
 SPREAD = 2_147_483_647, 1_000_003  # a modulus and a factor that deal keys and line numbers out over the marks
 
 
@@ -66,6 +66,11 @@ def line_pieces(ids: Iterable[int], texts: Iterable[str | None]) -> Iterator[tup
         yield np.concatenate(keys), np.concatenate(numbers), b"\n".join(parts)
 
 
+def _pieces_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:
+    """The pieces of a batch of keys and texts, of which only those of one piece are taken out at a time."""
+    return line_pieces(*((value.as_py() for value in batch.column(c)) for c in ("id", "text")))
+
+
 def line_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The line and the 64-bit hash of every word, in order."""
     signs = np.frombuffer(data, dtype=np.uint8)
@@ -92,13 +97,13 @@ def line_sets(data: bytes, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 def _word_counts(rows: DataFrame) -> np.ndarray:
     """How often the words of each counter occur; summed segment by segment, in two levels, on the executors."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, dtype="int64")
         for batch in batches:
-            for _, _, data in line_pieces(batch["id"], batch["text"]):
+            for _, _, data in _pieces_of(batch):
                 total += np.bincount((line_words(data)[1] % np.uint64(COUNTERS)).astype("int64"), minlength=COUNTERS)
         parts = np.minimum(total, 2**32 - 1).astype("uint32").reshape(SEGMENTS, -1)
-        yield pd.DataFrame({"segment": range(SEGMENTS), "counts": [p.tobytes() for p in parts]})
+        yield pa.RecordBatch.from_pydict({"segment": np.arange(SEGMENTS, dtype="int32"), "counts": [p.tobytes() for p in parts]})
 
     def add(parts: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(COUNTERS // SEGMENTS, dtype="uint64")
@@ -107,7 +112,7 @@ def _word_counts(rows: DataFrame) -> np.ndarray:
         return pd.DataFrame({"segment": parts["segment"].iloc[:1], "counts": [np.minimum(total, 2**32 - 1).astype("uint32").tobytes()]})
 
     kind = "segment int, counts binary"
-    found = rows.mapInPandas(count, kind).withColumn("task", F.spark_partition_id() % 512)
+    found = rows.mapInArrow(count, kind).withColumn("task", F.spark_partition_id() % 512)
     found = found.groupBy("segment", "task").applyInPandas(lambda parts: add(parts), kind)
     found = found.groupBy("segment").applyInPandas(add, kind).orderBy("segment").collect()
     return np.concatenate([np.frombuffer(r["counts"], dtype="uint32") for r in found]) if found else np.zeros(COUNTERS, dtype="uint32")
@@ -125,7 +130,7 @@ def repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     def each_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity, seen = shared.value.astype("uint64"), {}
         for batch in batches:
-            for keys, numbers, data in line_pieces(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
+            for keys, numbers, data in _pieces_of(batch):
                 lines, starts, words = line_sets(data, rarity)
                 if not len(lines):
                     continue
@@ -286,18 +291,19 @@ def _full_sets(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     # The texts are far larger than the marks, so these go to them.
     marks = _marks(pairs.select("id", "line").union(pairs.select("earlier_id", "earlier_line")))
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity = np.zeros(COUNTERS, dtype="uint64")
         for batch in batches:
-            for keys, numbers, data in line_pieces(batch["id"], batch["text"]):
+            for keys, numbers, data in _pieces_of(batch):
                 asked = np.flatnonzero(_is_marked(marks.value, _slots(keys, numbers)))
                 ends = np.append(np.flatnonzero(np.frombuffer(data, dtype=np.uint8) == 10), len(data))
                 starts = np.append(0, ends[:-1] + 1)
                 lines, starts, words = line_sets(b"\n".join([data[a:b] for a, b in zip(starts[asked], ends[asked])]), rarity)
                 lines, ends = asked[lines], np.append(starts[1:], len(words))
-                yield pd.DataFrame({"id": keys[lines], "line": numbers[lines], "words": [words[a:b].tobytes() for a, b in zip(starts, ends)]})
+                found = pa.array([words[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())
+                yield pa.RecordBatch.from_pydict({"id": keys[lines], "line": numbers[lines].astype("int32"), "words": found})
 
-    return stored(rows.mapInPandas(read, "id long, line int, words binary"), "line-sets")
+    return stored(rows.mapInArrow(read, "id long, line int, words binary"), "line-sets")
 
 
 def _verified(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
